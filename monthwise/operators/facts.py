@@ -65,3 +65,11 @@ def read_monthly_facts(spark, path: str) -> DataFrame:
     """Read back a stored monthly fact table with its columns in their usual order."""
     df = spark.read.parquet(path)
     return df.select(*[F.col(c).cast("int") if c == "year" else F.col(c) for c in FACT_COLUMNS])
+
+
+def delivery_month_values(matrix: DataFrame) -> DataFrame:
+    """Monthly values of every delivery on its own: (source, delivery_id, service, month, value)."""
+    rows = matrix.dropDuplicates(["delivery_id", "row_idx"])
+    rows = rows.withColumn("service", clean_label("service")).where(F.col("service").isNotNull())
+    vals = monthly_values(rows, ["source", "delivery_id", "service"])
+    return vals.groupBy("source", "delivery_id", "service", "month").agg(F.sum("value").alias("value"))

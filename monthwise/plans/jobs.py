@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.functions.expressions import clean_label
 from monthwise.operators import deliveries as dl
 from monthwise.operators import efficiency as ef
+from monthwise.operators import explore as ex
 from monthwise.operators import facts as fx
+from monthwise.operators import quality as qa
+from monthwise.operators import regional as rg
 from monthwise.sources.tables import new_output_dir, read_table
 
 
@@ -126,3 +130,156 @@ def savings_percentile(spark: SparkSession, folder: str) -> DataFrame:
 def efficiency_review(spark: SparkSession, folder: str) -> DataFrame:
     """Unusual months and staffing adjustments of every facility-year."""
     return ef.efficiency_review(_efficiency(spark, folder))
+
+
+# Exploration ---------------------------------------------------------------------------------
+
+
+def _labelled(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.labelled_matrix_rows(_matrix(spark, folder))
+
+
+def category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicator lines per facility-year in each service category."""
+    return ex.category_counts(_labelled(spark, folder))
+
+
+def category_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each non-empty service category per facility-year."""
+    return ex.category_shares(ex.category_counts(_labelled(spark, folder)))
+
+
+def service_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared total, mean, deviation and variation of the key services' first lines."""
+    return ex.service_kpis(_labelled(spark, folder))
+
+
+def peak_trough(spark: SparkSession, folder: str) -> DataFrame:
+    """Peak and trough month of each key service per facility-year."""
+    return ex.peak_trough(_labelled(spark, folder))
+
+
+def family_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly series of each service family."""
+    return ex.family_monthly_series(_facts(spark, folder))
+
+
+def family_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Total, mean and variation of the consultants and consultations families."""
+    return ex.family_kpis(ex.family_monthly_series(_facts(spark, folder)))
+
+
+def demand_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly demand series of consultant and consultation indicators."""
+    return ex.demand_trend(_facts(spark, folder))
+
+
+def period_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarter, half-year and annual totals computed from the months."""
+    return ex.period_totals(_facts(spark, folder))
+
+
+def seasonal_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal index of every month of complete indicator-years."""
+    return ex.seasonal_index(_facts(spark, folder))
+
+
+def season_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """High and low season months and amplitude of complete indicator-years."""
+    return ex.season_profile(ex.seasonal_index(_facts(spark, folder)))
+
+
+def multi_year_seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean seasonal index of each month over the complete years of a series."""
+    return ex.multi_year_seasonal_profile(ex.seasonal_index(_facts(spark, folder)))
+
+
+def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, lines, labels and monthly records per facility-year."""
+    matrix = _matrix(spark, folder)
+    rows = dl.current_matrix_rows(matrix).withColumn("service_clean", clean_label("service"))
+    return ex.dataset_overview(rows, fx.build_monthly_facts(matrix))
+
+
+def describe_month_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of each facility-year-month."""
+    return ex.describe_month_columns(_facts(spark, folder))
+
+
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """First five lines of every current CSV report."""
+    return ex.preview_rows(dl.current_matrix_rows(_matrix(spark, folder)))
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels typed differently that differ only in case, spacing or accent encoding."""
+    return ex.label_variants(_labelled(spark, folder))
+
+
+# Quality -------------------------------------------------------------------------------------
+
+
+def validate_report_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Required columns and key services of every current CSV report."""
+    return qa.validate_report_format(dl.current_matrix_rows(_matrix(spark, folder)))
+
+
+def quarantine_unparsable_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the month cells the monthly build skips, and return the stored table."""
+    out = new_output_dir(spark, "quarantine")
+    qa.quarantine_unparsable_values(_labelled(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def declared_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared annual totals against the sum of readable months."""
+    return qa.declared_total_check(_labelled(spark, folder))
+
+
+def site_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Months carrying the key services per facility-year."""
+    return qa.site_year_coverage(_facts(spark, folder))
+
+
+def missing_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months missing inside each indicator series."""
+    return qa.missing_months(_facts(spark, folder))
+
+
+def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual totals against the previous complete year."""
+    return qa.year_over_year_change(_facts(spark, folder))
+
+
+def delivery_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly values each re-sent CSV report changed against the delivery it replaced."""
+    matrix = _matrix(spark, folder)
+    deliveries = matrix.select("source", "delivery_id", "received_at").distinct()
+    return qa.delivery_revisions(fx.delivery_month_values(matrix), deliveries)
+
+
+# Regions -------------------------------------------------------------------------------------
+
+
+def _facilities(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "facilities")
+
+
+def regional_monthly_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Consultants, consultations and pooled efficiency per region and month."""
+    return rg.regional_monthly_indicators(_efficiency(spark, folder), _facilities(spark, folder))
+
+
+def site_efficiency_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten facilities by pooled efficiency per region and year."""
+    return rg.site_efficiency_ranking(_efficiency(spark, folder), _facilities(spark, folder))
+
+
+def approx_distinct_services_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct indicators per region and year."""
+    return rg.approx_distinct_services_by_region(_facts(spark, folder), _facilities(spark, folder))
+
+
+def approx_efficiency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of monthly efficiency per region and year."""
+    return rg.approx_efficiency_quantiles(_efficiency(spark, folder), _facilities(spark, folder))

@@ -46,6 +46,8 @@ def reference_sql(name: str) -> str:
     body = _body(name)[1]
     if not ctes:
         return body
+    if re.match(r"(?i)^with\s", body):
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
