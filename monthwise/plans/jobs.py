@@ -17,6 +17,7 @@ from monthwise.operators import explore as ex
 from monthwise.operators import facts as fx
 from monthwise.operators import quality as qa
 from monthwise.operators import regional as rg
+from monthwise.operators import workbooks as wb
 from monthwise.sources.tables import new_output_dir, read_table
 
 
@@ -283,3 +284,55 @@ def approx_distinct_services_by_region(spark: SparkSession, folder: str) -> Data
 def approx_efficiency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of monthly efficiency per region and year."""
     return rg.approx_efficiency_quantiles(_efficiency(spark, folder), _facilities(spark, folder))
+
+
+# Workbooks -----------------------------------------------------------------------------------
+
+
+def _layout(spark: SparkSession, folder: str) -> wb.WorkbookLayout:
+    return wb.WorkbookLayout(read_table(spark, folder, "report_cells"), read_table(spark, folder, "report_uploads"))
+
+
+def _accepted(spark: SparkSession, folder: str) -> DataFrame:
+    return wb.ingest_workbook_reports(read_table(spark, folder, "report_cells"), read_table(spark, folder, "report_uploads"))
+
+
+def detect_header_row(spark: SparkSession, folder: str) -> DataFrame:
+    """Header row of every current workbook delivery."""
+    return _layout(spark, folder).headers
+
+
+def promote_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Column names of every current workbook, from its header row."""
+    return _layout(spark, folder).names
+
+
+def detect_label_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Label column of every current workbook."""
+    return _layout(spark, folder).labels
+
+
+def key_service_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Key services each workbook's labels mention, and whether the file is valid."""
+    layout = _layout(spark, folder)
+    return wb.key_service_coverage(wb.converted_rows(layout), layout.labels)
+
+
+def ingest_workbook_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted indicator rows of every current workbook, in the standard column layout."""
+    return _accepted(spark, folder).drop("present")
+
+
+def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, declared totals and key-service ratio of each accepted workbook."""
+    return wb.ingest_summary(_accepted(spark, folder))
+
+
+def subtotal_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook subtotals that differ from the sum of their months."""
+    return wb.subtotal_consistency(_accepted(spark, folder))
+
+
+def workbook_monthly_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly facts of the workbook route, ward files added up."""
+    return wb.workbook_monthly_facts(_accepted(spark, folder))
