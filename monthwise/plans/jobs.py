@@ -15,10 +15,19 @@ from monthwise.operators import deliveries as dl
 from monthwise.operators import efficiency as ef
 from monthwise.operators import explore as ex
 from monthwise.operators import facts as fx
+from monthwise.operators import forecast as fc
 from monthwise.operators import quality as qa
 from monthwise.operators import regional as rg
 from monthwise.operators import workbooks as wb
-from monthwise.sources.tables import new_output_dir, read_table
+from monthwise.session import ship_package
+from monthwise.sources import tables
+from monthwise.sources.tables import new_output_dir
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    # Every job reads through here, so Python workers can import the package before any UDF runs.
+    ship_package(spark)
+    return tables.read_table(spark, folder, name)
 
 
 def _matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,3 +345,107 @@ def subtotal_consistency(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_monthly_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly facts of the workbook route, ward files added up."""
     return wb.workbook_monthly_facts(_accepted(spark, folder))
+
+
+# Forecasting ---------------------------------------------------------------------------------
+
+_MODEL_COLUMNS = ["site_code", "service", "step", "date", "yhat", "lower", "upper", "status"]
+
+
+def forecast_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    """Which forecasting models may run for each indicator series."""
+    return fc.forecast_eligibility(_facts(spark, folder))
+
+
+def regularize_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series on a complete monthly grid, gaps filled with its mean."""
+    return fc.regularize_monthly(_facts(spark, folder))
+
+
+def forecast_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The six forest predictors of every series."""
+    return fc.forecast_features(_facts(spark, folder))
+
+
+def _single_model(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    f = fc.fit_all_series(fc.series_values(_facts(spark, folder)), [model])
+    return f.select(*_MODEL_COLUMNS)
+
+
+def forecast_trend_seasonal(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-month trend-seasonal forecast of every eligible series, with 80% intervals."""
+    return _single_model(spark, folder, "trend_seasonal")
+
+
+def forecast_arima(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-month ARIMA(1,1,1) forecast of every long enough series, with 95% intervals."""
+    return _single_model(spark, folder, "arima")
+
+
+def forecast_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-month recursive random-forest forecast of every eligible series."""
+    return _single_model(spark, folder, "forest")
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of the six predictors in every series' forest."""
+    return fc.feature_importance(fc.series_values(_facts(spark, folder)))
+
+
+def _all_series_forecasts(facts: DataFrame) -> DataFrame:
+    models = fc.fit_all_series(fc.series_values(facts))
+    return fc.with_report_date(models.unionByName(fc.ensemble(models))).select(
+        "site_code", "service", "model", "step", "date", "report_date", "yhat", "lower", "upper", "status"
+    )
+
+
+def forecast_all_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast every eligible series with the three models and their ensemble; store and return the table."""
+    out = new_output_dir(spark, "forecasts")
+    _all_series_forecasts(_facts(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def _stand_in_ensemble(spark: SparkSession, folder: str, h: int = 7) -> DataFrame:
+    return fc.forecast_ensemble_table(fc.stand_in_forecasts(_facts(spark, folder), h))
+
+
+def forecast_ensemble(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted ensemble of three simple per-series forecasts (horizon 7)."""
+    return _stand_in_ensemble(spark, folder)
+
+
+def forecast_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Ensemble forecasts laid out as report rows dated at month end."""
+    return fc.forecast_calendar(_stand_in_ensemble(spark, folder))
+
+
+def outlook_vs_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's ensemble forecast against each series' historical mean."""
+    facts = _facts(spark, folder)
+    return fc.outlook_vs_mean(fc.forecast_ensemble_table(fc.stand_in_forecasts(facts, 7)), facts)
+
+
+def outlook_vs_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast at the horizon's last step against each series' last observation."""
+    facts = _facts(spark, folder)
+    return fc.outlook_vs_last(fc.forecast_ensemble_table(fc.stand_in_forecasts(facts, 7)), facts)
+
+
+def forecast_accuracy_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout MAPE of each model and the ensemble over the last six months of every long series."""
+    train, held = fc.holdout_split(_facts(spark, folder))
+    models = fc.fit_all_series(train)
+    return fc.forecast_accuracy(models.unionByName(fc.ensemble(models)), held)
+
+
+def naive_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout MAPE of the simple forecasts and their ensemble."""
+    train, held = fc.holdout_split(_facts(spark, folder))
+    stand_ins = fc.stand_in_forecasts(train, 6)
+    return fc.forecast_accuracy(stand_ins.unionByName(fc.ensemble(stand_ins)), held)
+
+
+def forecast_family_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted history and six-month forecast of each service family."""
+    return fc.forecast_family_series(ex.family_monthly_series(_facts(spark, folder)))
