@@ -67,3 +67,24 @@ def approx_efficiency_quantiles(eff: DataFrame, facilities: DataFrame, accuracy:
     )
     return g.select("region", "year", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p75"))
+
+
+def facility_activity_summary(facilities: DataFrame, facts: DataFrame, uploads: DataFrame,
+                              key_service: str = "Nombre de consultations") -> DataFrame:
+    """One line per registered facility: years reported, total consultations and deliveries.
+
+    `facts` is the union of the monthly tables of both report routes.
+    """
+    f = facts.groupBy("site_code").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.count_distinct("year").alias("years"),
+        F.sum(F.when(F.col("service") == key_service, F.col("value"))).alias("consultations_total"),
+    )
+    d = uploads.groupBy("site_code").agg(F.count_distinct("delivery_id").alias("deliveries"))
+    out = facilities.select("site_id", "site_code", normalize_region("region").alias("region"))
+    out = out.join(f, "site_code", "left").join(d, "site_code", "left")
+    return out.select(
+        "site_id", "site_code", "region", "first_year", "last_year",
+        F.coalesce("years", F.lit(0)).cast("long").alias("years"), "consultations_total",
+        F.coalesce("deliveries", F.lit(0)).cast("long").alias("deliveries"),
+    )

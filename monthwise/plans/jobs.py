@@ -449,3 +449,11 @@ def naive_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_family_series(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted history and six-month forecast of each service family."""
     return fc.forecast_family_series(ex.family_monthly_series(_facts(spark, folder)))
+
+
+def facility_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Years reported, total consultations and deliveries of every registered facility, both routes."""
+    facts = _facts(spark, folder).unionByName(wb.workbook_monthly_facts(_accepted(spark, folder)))
+    return rg.facility_activity_summary(
+        _facilities(spark, folder), facts, read_table(spark, folder, "report_uploads")
+    )

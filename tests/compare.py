@@ -20,7 +20,7 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
