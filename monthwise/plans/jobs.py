@@ -19,6 +19,8 @@ from monthwise.operators import forecast as fc
 from monthwise.operators import quality as qa
 from monthwise.operators import regional as rg
 from monthwise.operators import workbooks as wb
+from monthwise.plans import incremental as inc
+from monthwise.streaming import report_stream as rs
 from monthwise.session import ship_package
 from monthwise.sources import tables
 from monthwise.sources.tables import new_output_dir
@@ -457,3 +459,31 @@ def facility_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rg.facility_activity_summary(
         _facilities(spark, folder), facts, read_table(spark, folder, "report_uploads")
     )
+
+
+# Incremental and streaming upkeep ------------------------------------------------------------
+
+MERGE_CUTOFF = "2021-01-01 00:00:00"
+
+
+def merge_monthly_facts_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the fact table from deliveries up to a cutoff, store it, then upsert the later deliveries."""
+    root = new_output_dir(spark, "incremental-facts")
+    return inc.merge_monthly_facts_incremental(spark, _matrix(spark, folder), MERGE_CUTOFF, root)
+
+
+def _matrix_stream(spark: SparkSession, folder: str) -> DataFrame:
+    schema = _matrix(spark, folder).schema
+    return rs.matrix_stream(spark, f"{folder.rstrip('/')}/report_matrix.parquet", schema)
+
+
+def stream_monthly_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the monthly fact table current from a stream of report rows; return it once drained."""
+    return rs.stream_monthly_facts(spark, _matrix_stream(spark, folder), new_output_dir(spark, "stream-facts"))
+
+
+def stream_regional_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep regional monthly totals current from a stream of report rows; return them once drained."""
+    return rs.stream_regional_totals(
+        spark, _matrix_stream(spark, folder), _facilities(spark, folder), new_output_dir(spark, "stream-regional")
+    )
