@@ -20,6 +20,7 @@ from monthwise.operators import quality as qa
 from monthwise.operators import regional as rg
 from monthwise.operators import workbooks as wb
 from monthwise.plans import incremental as inc
+from monthwise.plans import reports as rp
 from monthwise.streaming import report_stream as rs
 from monthwise.session import ship_package
 from monthwise.sources import tables
@@ -487,3 +488,29 @@ def stream_regional_totals(spark: SparkSession, folder: str) -> DataFrame:
     return rs.stream_regional_totals(
         spark, _matrix_stream(spark, folder), _facilities(spark, folder), new_output_dir(spark, "stream-regional")
     )
+
+
+# End-to-end runs -----------------------------------------------------------------------------
+
+
+def export_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five result datasets of a batch analysis and return the manifest of what was written."""
+    return rp.export_results(spark, _matrix(spark, folder), new_output_dir(spark, "export"))
+
+
+def insights_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Long table of findings: outlook, potential, savings, variation and measured forecast accuracy."""
+    matrix = _matrix(spark, folder)
+    facts = rp.stored_facts(spark, matrix, new_output_dir(spark, "insights-monthly"))
+    return rp.insights_report(facts, fx.labelled_matrix_rows(matrix), rp.all_series_forecasts(facts),
+                              rp.holdout_accuracy(facts))
+
+
+def analyse_activity_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch analysis run for every facility and year, with its exports; one summary row per facility-year."""
+    return rp.analyse_activity_batch(spark, _matrix(spark, folder), new_output_dir(spark, "batch-analysis"))
+
+
+def activity_dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's figures for every facility, as one long table."""
+    return rp.activity_dashboard_report(spark, _matrix(spark, folder), new_output_dir(spark, "dashboard"))
