@@ -145,18 +145,36 @@ def _days(dates: pd.Series) -> np.ndarray:
     return (pd.to_datetime(dates) - pd.Timestamp("1970-01-01")).dt.days.to_numpy(dtype=float)
 
 
-def fit_all_series(values: DataFrame, models=tuple(MODELS), h: int = DEFAULT_HORIZON) -> DataFrame:
+def fit_all_series(values: DataFrame, models=tuple(MODELS), h: int = DEFAULT_HORIZON,
+                   partitions: int | None = None) -> DataFrame:
     """Fit the given models to every series of (site_code, service, date, value), in parallel.
 
     Only series with at least the minimum history reach Python; the rest are
     filtered by an aggregate and a semi-join first.
     """
     models = list(models)
-    long_enough = values.groupBy(*SERIES).agg(F.count("*").alias("_n")).where(F.col("_n") >= MIN_HISTORY)
-    eligible = values.join(long_enough.select(*SERIES), SERIES, "left_semi")
+    eligible = spread_series(_long_enough(values, SERIES), SERIES, partitions)
     return eligible.groupBy(*SERIES).applyInPandas(lambda pdf: fit_series(pdf, models, h), FORECAST_SCHEMA)
 
 
+def _long_enough(values: DataFrame, key: list[str], min_history: int = MIN_HISTORY) -> DataFrame:
+    n = values.groupBy(*key).agg(F.count_distinct("date").alias("_n")).where(F.col("_n") >= min_history)
+    return values.join(n.select(*key), key, "left_semi")
+
+
+def spread_series(values: DataFrame, key: list[str], partitions: int | None = None) -> DataFrame:
+    """Hash-partition series rows into enough partitions to keep every core fitting.
+
+    The input of a fit is tiny next to its CPU cost, so adaptive execution
+    would merge the shuffle into a handful of partitions; an explicit
+    partition count (a few per core by default) keeps the fits spread out.
+    The grouped fit that follows reuses this partitioning without another
+    shuffle.
+    """
+    n = partitions or max(8, 4 * values.sparkSession.sparkContext.defaultParallelism)
+    return values.repartition(n, *key)
+
+
 def forest_importance(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("date")
     site, service = pdf["site_code"].iloc[0], pdf["service"].iloc[0]
@@ -174,8 +192,7 @@ def forest_importance(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def feature_importance(values: DataFrame) -> DataFrame:
     """Normalised impurity-decrease importance of the six predictors in each series' forest."""
-    long_enough = values.groupBy(*SERIES).agg(F.count("*").alias("_n")).where(F.col("_n") >= MIN_HISTORY)
-    eligible = values.join(long_enough.select(*SERIES), SERIES, "left_semi")
+    eligible = spread_series(_long_enough(values, SERIES), SERIES)
     return eligible.groupBy(*SERIES).applyInPandas(forest_importance, IMPORTANCE_SCHEMA)
 
 
@@ -327,7 +344,6 @@ def forecast_family_series(series: DataFrame, h: int = DEFAULT_HORIZON, min_hist
     """Fitted history and an h-month forecast of each (site_code, family) series with enough months."""
     if not 1 <= h <= 12:
         raise ValueError("horizon must be between 1 and 12 months")
-    v = series.select("site_code", "family", "date", "value")
-    n = v.groupBy("site_code", "family").agg(F.count_distinct("date").alias("_n")).where(F.col("_n") >= min_history)
-    v = v.join(n.select("site_code", "family"), ["site_code", "family"], "left_semi")
-    return v.groupBy("site_code", "family").applyInPandas(lambda pdf: _family_fit(pdf, h), FAMILY_SCHEMA)
+    key = ["site_code", "family"]
+    v = spread_series(_long_enough(series.select(*key, "date", "value"), key, min_history), key)
+    return v.groupBy(*key).applyInPandas(lambda pdf: _family_fit(pdf, h), FAMILY_SCHEMA)

@@ -178,14 +178,48 @@ def _columns_struct(prefix: str = "") -> list:
 
 
 class WorkbookLayout:
-    """The resolved layout of every current workbook: cells, header row, column names, label column, targets."""
+    """The resolved layout of every current workbook: cells, header row, column names, label column, targets.
 
-    def __init__(self, cells: DataFrame, uploads: DataFrame):
-        self.cells = current_workbook_cells(cells, uploads)
-        self.headers = detect_header_row(self.cells)
-        self.names = promote_header(self.cells, self.headers)
-        self.labels = detect_label_column(self.cells, self.headers, self.names)
-        self.targets = conform_columns(self.names)
+    Later steps read the current cells and the small per-file layout tables
+    several times, so when `work_dir` is given each is written once as
+    parquet below it (a shared folder) and read back: this cuts the lineage,
+    so a lost executor does not replay the de-duplication, and stops every
+    branch of a plan from recomputing it. Parts are built on first use.
+    """
+
+    def __init__(self, cells: DataFrame, uploads: DataFrame, work_dir: str | None = None):
+        self._raw_cells, self._uploads, self._dir = cells, uploads, work_dir
+        self._parts: dict[str, DataFrame] = {}
+
+    def _keep(self, name: str, build) -> DataFrame:
+        if name not in self._parts:
+            df = build()
+            if self._dir:
+                path = f"{self._dir}/{name}"
+                df.write.mode("overwrite").parquet(path)
+                df = df.sparkSession.read.parquet(path)
+            self._parts[name] = df
+        return self._parts[name]
+
+    @property
+    def cells(self) -> DataFrame:
+        return self._keep("cells", lambda: current_workbook_cells(self._raw_cells, self._uploads))
+
+    @property
+    def headers(self) -> DataFrame:
+        return self._keep("headers", lambda: detect_header_row(self.cells))
+
+    @property
+    def names(self) -> DataFrame:
+        return self._keep("names", lambda: promote_header(self.cells, self.headers))
+
+    @property
+    def labels(self) -> DataFrame:
+        return self._keep("labels", lambda: detect_label_column(self.cells, self.headers, self.names))
+
+    @property
+    def targets(self) -> DataFrame:
+        return self._keep("targets", lambda: conform_columns(self.names))
 
 
 def converted_rows(layout: WorkbookLayout) -> DataFrame:
@@ -238,13 +272,14 @@ def key_service_coverage(rows: DataFrame, labelled_sources: DataFrame, keys=COVE
     return g.select("source", valid.alias("valid"), F.inline(entries)).select("source", "key_service", "found", "valid")
 
 
-def ingest_workbook_reports(cells: DataFrame, uploads: DataFrame) -> DataFrame:
+def ingest_workbook_reports(cells: DataFrame, uploads: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Accepted indicator rows of every current workbook report.
 
     A file is accepted when its layout resolves, a key service is mentioned
-    and its file name carries a report year.
+    and its file name carries a report year. `work_dir`, a shared folder,
+    holds the intermediate layout tables.
     """
-    layout = WorkbookLayout(cells, uploads)
+    layout = WorkbookLayout(cells, uploads, work_dir)
     rows = converted_rows(layout)
     ok = key_service_coverage(rows, layout.labels).where("valid").select("source").distinct()
     return rows.join(ok, "source", "left_semi").where(F.col("year").isNotNull())

@@ -302,11 +302,14 @@ def approx_efficiency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _layout(spark: SparkSession, folder: str) -> wb.WorkbookLayout:
-    return wb.WorkbookLayout(read_table(spark, folder, "report_cells"), read_table(spark, folder, "report_uploads"))
+    return wb.WorkbookLayout(read_table(spark, folder, "report_cells"), read_table(spark, folder, "report_uploads"),
+                             new_output_dir(spark, "workbook-layout"))
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return wb.ingest_workbook_reports(read_table(spark, folder, "report_cells"), read_table(spark, folder, "report_uploads"))
+    return wb.ingest_workbook_reports(read_table(spark, folder, "report_cells"),
+                                      read_table(spark, folder, "report_uploads"),
+                                      new_output_dir(spark, "workbook-layout"))
 
 
 def detect_header_row(spark: SparkSession, folder: str) -> DataFrame:
