@@ -337,6 +337,6 @@ def workbook_monthly_facts(accepted: DataFrame) -> DataFrame:
 
 
 def clean_workbook_table(accepted: DataFrame) -> DataFrame:
-    """The converted matrix in its file layout: source, year, service and the 19 standard columns."""
-    return accepted.select("source", "year", "service", *_columns_struct())
+    """The converted matrix in its file layout: year, service and the 19 standard columns, in file order."""
+    return accepted.select("year", "service", *_columns_struct())
 

@@ -23,7 +23,7 @@ from monthwise.plans import incremental as inc
 from monthwise.plans import reports as rp
 from monthwise.streaming import report_stream as rs
 from monthwise.session import ship_package
-from monthwise.sources import tables
+from monthwise.sources import files, tables
 from monthwise.sources.tables import new_output_dir
 
 
@@ -517,3 +517,10 @@ def analyse_activity_batch(spark: SparkSession, folder: str) -> DataFrame:
 def activity_dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's figures for every facility, as one long table."""
     return rp.activity_dashboard_report(spark, _matrix(spark, folder), new_output_dir(spark, "dashboard"))
+
+
+def export_clean_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every accepted workbook as a clean CSV matrix (one folder per year) and read the files back by header."""
+    out = new_output_dir(spark, "clean-csv")
+    files.write_clean_csv(wb.clean_workbook_table(_accepted(spark, folder)), out)
+    return files.scan_matrix_csv(spark, out)
