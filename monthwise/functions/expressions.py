@@ -31,19 +31,33 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
 
 
-@F.pandas_udf(StringType())
-def _nfc_batch(s: pd.Series) -> pd.Series:
+def _nfc_values(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+# Marked non-deterministic only so that the optimizer never copies the call into
+# filters pushed below it, which would send every label through Python twice.
+_nfc_batch = F.pandas_udf(_nfc_values, StringType()).asNondeterministic()
+
+
 def nfc(c: Column | str) -> Column:
     """Unicode NFC normalisation; strings without combining marks skip Python."""
     c = col_(c)
     return F.when(c.rlike(r"\p{M}"), _nfc_batch(c)).otherwise(c)
 
 
+def has_label(c: Column | str) -> Column:
+    """True when the label has something besides white space (decided without Python)."""
+    c = col_(c)
+    return c.isNotNull() & (strip_ws(c) != "")
+
+
 def clean_label(c: Column | str) -> Column:
-    """Label as a key: NFC, then white space trimmed at both ends; empty becomes null."""
+    """Label as a key: NFC, then white space trimmed at both ends; empty becomes null.
+
+    Filter with `has_label` on the raw column rather than on this result, so
+    the optimizer does not evaluate the normaliser twice.
+    """
     t = strip_ws(nfc(c))
     return F.when(t != "", t)
 

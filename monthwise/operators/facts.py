@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.constants import MATRIX_FULL_COLUMNS, MATRIX_SHORT_COLUMNS
-from monthwise.functions.expressions import clean_label, plain_number, with_calendar
-from monthwise.operators.deliveries import current_matrix_rows
+from monthwise.functions.expressions import clean_label, has_label, plain_number, with_calendar, year_from_source
+from monthwise.operators.deliveries import current_deliveries, current_matrix_rows
 
 FACT_COLUMNS = ["site_code", "service", "year", "month", "date", "month_name", "quarter", "semester", "value"]
 
@@ -34,8 +34,8 @@ def month_text_cells(rows: DataFrame, keep: list[str]) -> DataFrame:
 
 def labelled_matrix_rows(matrix: DataFrame) -> DataFrame:
     """Current, de-duplicated matrix lines with a cleaned, non-empty label in `service`."""
-    rows = current_matrix_rows(matrix).withColumn("service_raw", F.col("service"))
-    return rows.withColumn("service", clean_label("service_raw")).where(F.col("service").isNotNull())
+    rows = current_matrix_rows(matrix).where(has_label("service")).withColumn("service_raw", F.col("service"))
+    return rows.withColumn("service", clean_label("service_raw"))
 
 
 def monthly_values(rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -51,9 +51,21 @@ def aggregate_facts(values: DataFrame) -> DataFrame:
 
 
 def build_monthly_facts(matrix: DataFrame) -> DataFrame:
-    """Monthly fact table from CSV report matrices (current deliveries only)."""
-    rows = labelled_matrix_rows(matrix).where(F.col("year").isNotNull())
-    return aggregate_facts(monthly_values(rows, ["site_code", "service", "year"]))
+    """Monthly fact table from CSV report matrices (current deliveries only).
+
+    Repeated lines (same delivery_id and row_idx) are identical copies, so they
+    are collapsed after the unpivot, on narrow (key, value) rows: both
+    aggregates are hash aggregates and share one shuffle on
+    (site_code, service, year, month), a key no single file can make hot.
+    """
+    cur = current_deliveries(matrix).select("source", "delivery_id")
+    rows = matrix.join(cur, ["source", "delivery_id"], "left_semi").withColumn("year", year_from_source("source"))
+    rows = rows.where(F.col("year").isNotNull() & has_label("service")).withColumn("service", clean_label("service"))
+    keys = ["site_code", "service", "year", "month"]
+    vals = monthly_values(rows, ["site_code", "service", "year", "delivery_id", "row_idx"]).repartition(*keys)
+    once = vals.groupBy(*keys, "delivery_id", "row_idx").agg(F.max("value").alias("value"))
+    agg = once.groupBy(*keys).agg(F.sum("value").alias("value"))
+    return with_calendar(agg).select(*FACT_COLUMNS)
 
 
 def write_monthly_facts(facts: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -70,6 +82,6 @@ def read_monthly_facts(spark, path: str) -> DataFrame:
 def delivery_month_values(matrix: DataFrame) -> DataFrame:
     """Monthly values of every delivery on its own: (source, delivery_id, service, month, value)."""
     rows = matrix.dropDuplicates(["delivery_id", "row_idx"])
-    rows = rows.withColumn("service", clean_label("service")).where(F.col("service").isNotNull())
+    rows = rows.where(has_label("service")).withColumn("service", clean_label("service"))
     vals = monthly_values(rows, ["source", "delivery_id", "service"])
     return vals.groupBy("source", "delivery_id", "service", "month").agg(F.sum("value").alias("value"))

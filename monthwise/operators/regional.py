@@ -16,7 +16,8 @@ from monthwise.functions.expressions import normalize_region
 
 def site_regions(facilities: DataFrame) -> DataFrame:
     """(site_code, region) with one normalised region per facility code."""
-    return facilities.groupBy("site_code").agg(F.min(normalize_region("region")).alias("region"))
+    named = facilities.select("site_code", normalize_region("region").alias("_region"))
+    return named.groupBy("site_code").agg(F.min("_region").alias("region"))
 
 
 def with_region(df: DataFrame, facilities: DataFrame) -> DataFrame:

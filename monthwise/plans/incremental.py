@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from monthwise.operators.deliveries import current_deliveries
 from monthwise.operators.facts import FACT_COLUMNS, monthly_values
-from monthwise.functions.expressions import clean_label, with_calendar, year_from_source
+from monthwise.functions.expressions import clean_label, has_label, with_calendar, year_from_source
 
 CONTRIBUTION_COLUMNS = ["source", "delivery_id", "received_at", "site_code", "service", "year", "month", "value"]
 CONTRIBUTION_SCHEMA = (
@@ -35,8 +35,8 @@ def source_contributions(matrix: DataFrame) -> DataFrame:
     """Monthly values of each file's current delivery among `matrix` rows."""
     cur = current_deliveries(matrix).select("source", "delivery_id")
     rows = matrix.join(cur, ["source", "delivery_id"], "left_semi").dropDuplicates(["delivery_id", "row_idx"])
-    rows = rows.withColumn("year", year_from_source("source")).withColumn("service", clean_label("service"))
-    rows = rows.where(F.col("service").isNotNull() & F.col("year").isNotNull())
+    rows = rows.withColumn("year", year_from_source("source"))
+    rows = rows.where(has_label("service") & F.col("year").isNotNull()).withColumn("service", clean_label("service"))
     vals = monthly_values(rows, ["source", "delivery_id", "received_at", "site_code", "service", "year"])
     out = vals.groupBy(*CONTRIBUTION_COLUMNS[:-1]).agg(F.sum("value").alias("value"))
     return out.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
