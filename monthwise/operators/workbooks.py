@@ -49,12 +49,13 @@ def current_workbook_cells(cells: DataFrame, uploads: DataFrame) -> DataFrame:
         F.max_by("delivery_id", F.struct("received_at", "delivery_id")).alias("delivery_id")
     )
     kept = cells.join(cur, ["source", "delivery_id"], "left_semi")
-    # A position loaded more than once keeps its first-loaded cell (smallest cell_id).
-    first = kept.groupBy("delivery_id", "row_idx", "col_idx").agg(
-        F.min_by(F.struct("cell_id", "source", "site_code", "received_at", "text", "kind"), "cell_id").alias("c")
-    )
-    return first.select("c.cell_id", "delivery_id", "c.source", "c.site_code", "c.received_at", "row_idx", "col_idx",
-                        "c.text", "c.kind")
+    # A position loaded more than once keeps its first-loaded cell (smallest cell_id). Positions
+    # are never hot keys, and the rank filter lets each task keep one cell per position before
+    # the shuffle.
+    w = Window.partitionBy("delivery_id", "row_idx", "col_idx").orderBy("cell_id")
+    first = kept.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1)
+    return first.select("cell_id", "delivery_id", "source", "site_code", "received_at", "row_idx", "col_idx",
+                        "text", "kind")
 
 
 def _token(c: str = "text"):
