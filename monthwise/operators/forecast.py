@@ -149,30 +149,28 @@ def fit_all_series(values: DataFrame, models=tuple(MODELS), h: int = DEFAULT_HOR
                    partitions: int | None = None) -> DataFrame:
     """Fit the given models to every series of (site_code, service, date, value), in parallel.
 
-    Only series with at least the minimum history reach Python; the rest are
-    filtered by an aggregate and a semi-join first.
+    Only series with at least the minimum history reach Python.
     """
     models = list(models)
-    eligible = spread_series(_long_enough(values, SERIES), SERIES, partitions)
+    eligible = spread_series(values, SERIES, partitions)
     return eligible.groupBy(*SERIES).applyInPandas(lambda pdf: fit_series(pdf, models, h), FORECAST_SCHEMA)
 
 
-def _long_enough(values: DataFrame, key: list[str], min_history: int = MIN_HISTORY) -> DataFrame:
-    n = values.groupBy(*key).agg(F.count_distinct("date").alias("_n")).where(F.col("_n") >= min_history)
-    return values.join(n.select(*key), key, "left_semi")
-
-
-def spread_series(values: DataFrame, key: list[str], partitions: int | None = None) -> DataFrame:
-    """Hash-partition series rows into enough partitions to keep every core fitting.
+def spread_series(values: DataFrame, key: list[str], partitions: int | None = None,
+                  min_history: int = MIN_HISTORY) -> DataFrame:
+    """Series with at least `min_history` distinct months, hash-partitioned to keep every core fitting.
 
     The input of a fit is tiny next to its CPU cost, so adaptive execution
     would merge the shuffle into a handful of partitions; an explicit
     partition count (a few per core by default) keeps the fits spread out.
-    The grouped fit that follows reuses this partitioning without another
-    shuffle.
+    The history length is a window over the already partitioned series, and
+    the grouped fit that follows reuses the same partitioning: one shuffle in
+    all, and a series never reaches Python unless it is long enough.
     """
     n = partitions or max(8, 4 * values.sparkSession.sparkContext.defaultParallelism)
-    return values.repartition(n, *key)
+    w = Window.partitionBy(*key)
+    spread = values.repartition(n, *key).withColumn("_months", F.size(F.collect_set("date").over(w)))
+    return spread.where(F.col("_months") >= min_history).drop("_months")
 
 
 def forest_importance(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -192,7 +190,7 @@ def forest_importance(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def feature_importance(values: DataFrame) -> DataFrame:
     """Normalised impurity-decrease importance of the six predictors in each series' forest."""
-    eligible = spread_series(_long_enough(values, SERIES), SERIES)
+    eligible = spread_series(values, SERIES)
     return eligible.groupBy(*SERIES).applyInPandas(forest_importance, IMPORTANCE_SCHEMA)
 
 
@@ -345,5 +343,5 @@ def forecast_family_series(series: DataFrame, h: int = DEFAULT_HORIZON, min_hist
     if not 1 <= h <= 12:
         raise ValueError("horizon must be between 1 and 12 months")
     key = ["site_code", "family"]
-    v = spread_series(_long_enough(series.select(*key, "date", "value"), key, min_history), key)
+    v = spread_series(series.select(*key, "date", "value"), key, min_history=min_history)
     return v.groupBy(*key).applyInPandas(lambda pdf: _family_fit(pdf, h), FAMILY_SCHEMA)
