@@ -231,27 +231,29 @@ def converted_rows(layout: WorkbookLayout) -> DataFrame:
     standard columns the sheet has.
     """
     cur, headers, targets = layout.cells, layout.headers, layout.targets
-    label = layout.labels.select("source", F.col("col_idx").alias("_label_col"))
+    label_col = layout.labels.select("source", F.col("col_idx").alias("_label_col"))
     present = targets.groupBy("source").agg(F.collect_set("target").alias("present"))
-    body = _body_cells(cur, headers).join(label, "source")
-    body = body.join(targets, ["source", "col_idx"], "left")
-    is_label = F.col("col_idx") == F.col("_label_col")
-    rows = body.groupBy("source", "delivery_id", "site_code", "row_idx").agg(
-        F.max(F.when(is_label, F.struct("text", "kind"))).alias("_lab"),
-        *[F.max(F.when(F.col("target") == t, F.col("text"))).alias(f"_v{i}") for i, t in enumerate(WORKBOOK_COLUMNS)],
-    )
-    lab = F.col("_lab.text")
+    body = _body_cells(cur, headers)
+    # The label of each row is its cell in the label column: one cell per row, no aggregation.
+    lab = body.join(label_col, "source").where(F.col("col_idx") == F.col("_label_col"))
     keep = (
-        lab.isNotNull()
-        & (strip_ws(lab) != "")
-        & (F.upper(strip_ws(lab)) != "PAGE")
-        & (F.col("_lab.kind") != "number")
+        F.col("text").isNotNull()
+        & (strip_ws("text") != "")
+        & (F.upper(strip_ws("text")) != "PAGE")
+        & (F.col("kind") != "number")
+    )
+    labels = lab.where(keep).select("source", "delivery_id", "site_code", "row_idx", strip_ws("text").alias("service"))
+    # Values are parsed before the pivot, so it aggregates doubles with a hash aggregate.
+    vals = body.join(targets, ["source", "col_idx"]).select(
+        "source", "row_idx", "target", lenient_number(F.col("text"), fill=None).alias("v")
+    )
+    wide = vals.groupBy("source", "row_idx").agg(
+        *[F.max(F.when(F.col("target") == t, F.col("v"))).alias(f"_v{i}") for i, t in enumerate(WORKBOOK_COLUMNS)]
     )
-    rows = rows.where(keep)
+    rows = labels.join(wide, ["source", "row_idx"], "left")
     out = rows.select(
-        "source", "delivery_id", "site_code", year_from_source("source").alias("year"), "row_idx",
-        strip_ws(lab).alias("service"),
-        *[lenient_number(F.col(f"_v{i}")).alias(t) for i, t in enumerate(WORKBOOK_COLUMNS)],
+        "source", "delivery_id", "site_code", year_from_source("source").alias("year"), "row_idx", "service",
+        *[F.coalesce(F.col(f"_v{i}"), F.lit(0.0)).alias(t) for i, t in enumerate(WORKBOOK_COLUMNS)],
     )
     return out.join(present, "source", "left").withColumn("present", F.coalesce("present", F.array().cast("array<string>")))
 
