@@ -41,9 +41,9 @@ _nfc_batch = F.pandas_udf(_nfc_values, StringType()).asNondeterministic()
 
 
 def nfc(c: Column | str) -> Column:
-    """Unicode NFC normalisation; strings without combining marks skip Python."""
+    """Unicode NFC normalisation. It leaves strings below U+0300 as they are, so these travel to Python as nulls."""
     c = col_(c)
-    return F.when(c.rlike(r"\p{M}"), _nfc_batch(c)).otherwise(c)
+    return F.coalesce(_nfc_batch(F.when(c.rlike(r"[^\x{0}-\x{2FF}]"), c)), c)
 
 
 def has_label(c: Column | str) -> Column:
@@ -58,8 +58,7 @@ def clean_label(c: Column | str) -> Column:
     Filter with `has_label` on the raw column rather than on this result, so
     the optimizer does not evaluate the normaliser twice.
     """
-    t = strip_ws(nfc(c))
-    return F.when(t != "", t)
+    return F.when(has_label(c), strip_ws(nfc(c)))
 
 
 def plain_number(c: Column | str) -> Column:
@@ -89,6 +88,12 @@ def year_from_source(source: Column | str) -> Column:
     return F.when(y != "", y.try_cast("int"))
 
 
+def report_year(df, source: str = "source") -> Column:
+    """The year in the file name, else the `year` that the rows already carry, if they have such a column."""
+    named = year_from_source(source)
+    return F.coalesce(named, F.col("year").cast("int")) if "year" in df.columns else named
+
+
 def month_short_name(month: Column | str) -> Column:
     names = F.array(*[F.lit(n) for n in MONTH_SHORT_NAMES])
     return F.element_at(names, col_(month))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.expressions import file_name, year_from_source
+from monthwise.functions.expressions import file_name, report_year, year_from_source
 
 
 def current_deliveries(rows: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def current_rows(rows: DataFrame, row_keys: list[str]) -> DataFrame:
 
 def current_matrix_rows(matrix: DataFrame) -> DataFrame:
     """Current, de-duplicated rows of the CSV report matrix, with `year` from the file name."""
-    return current_rows(matrix, ["row_idx"]).withColumn("year", year_from_source("source"))
+    return current_rows(matrix, ["row_idx"]).withColumn("year", report_year(matrix))
 
 
 def current_cells(cells: DataFrame) -> DataFrame:
@@ -57,7 +57,10 @@ def latest_deliveries(uploads: DataFrame, cells: DataFrame, matrix: DataFrame) -
         F.count_distinct("delivery_id").alias("deliveries"),
     )
     with_content = (
-        cells.select("delivery_id").union(matrix.select("delivery_id")).distinct().withColumn("readable", F.lit(True))
+        cells.select("delivery_id", F.lit("xlsx").alias("file_format"))
+        .union(matrix.select("delivery_id", F.lit("csv")))
+        .distinct()
+        .withColumn("readable", F.lit(True))
     )
     out = per_source.select(
         "source",
@@ -69,7 +72,7 @@ def latest_deliveries(uploads: DataFrame, cells: DataFrame, matrix: DataFrame) -
         (F.col("deliveries") - 1).alias("superseded"),
     )
     out = out.join(
-        with_content.withColumnRenamed("delivery_id", "current_delivery_id"), "current_delivery_id", "left"
+        with_content.withColumnRenamed("delivery_id", "current_delivery_id"), ["current_delivery_id", "file_format"], "left"
     )
     return out.select(
         "source", "site_code", "file_format", "current_delivery_id", "received_at", "deliveries", "superseded",

@@ -9,7 +9,7 @@ group's work stays small however many facilities are analysed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.constants import ANNUAL_FACTOR, CONSULTANTS, CONSULTATIONS, UNIT_COST
@@ -94,6 +94,13 @@ def _with_group_window(eff: DataFrame) -> DataFrame:
     )
 
 
+def _sigma_band() -> Column:
+    """'high' or 'low' outside mean +/- one sample deviation; differences within rounding do not count."""
+    e, m, s = F.col("efficiency"), F.col("mean"), F.col("std")
+    slack = F.abs(m) * 1e-12
+    return F.when(s.isNull(), "normal").when(e > m + s + slack, "high").when(e < m - s - slack, "low").otherwise("normal")
+
+
 def efficiency_outliers(eff: DataFrame, rule: str = "sigma", high: float = 1.1, low: float = 0.9) -> DataFrame:
     """Band each valid month 'high', 'low' or 'normal' against its group.
 
@@ -102,12 +109,9 @@ def efficiency_outliers(eff: DataFrame, rule: str = "sigma", high: float = 1.1,
     below low x mean.
     """
     d = _with_group_window(eff)
-    e, m, s = F.col("efficiency"), F.col("mean"), F.col("std")
+    e, m = F.col("efficiency"), F.col("mean")
     if rule == "sigma":
-        band = (
-            F.when(s.isNull(), "normal").when(e > m + s, "high").when(e < m - s, "low").otherwise("normal")
-        )
-        return d.select(*GROUP, "month", "efficiency", "mean", "std", band.alias("band"))
+        return d.select(*GROUP, "month", "efficiency", "mean", "std", _sigma_band().alias("band"))
     if rule == "ratio":
         band = F.when(e > m * high, "high").when(e < m * low, "low").otherwise("normal")
         return d.select(*GROUP, "month", "efficiency", "mean", band.alias("band"))
@@ -199,10 +203,9 @@ def savings_percentile(
 def efficiency_review(eff: DataFrame) -> DataFrame:
     """Each valid month with its band (one-deviation rule) and staffing adjustment."""
     d = _with_group_window(eff)
-    e, m, s = F.col("efficiency"), F.col("mean"), F.col("std")
-    band = F.when(s.isNull(), "normal").when(e > m + s, "high").when(e < m - s, "low").otherwise("normal")
+    m = F.col("mean")
     optimal = F.when(m > 0, F.col("consultations") / m).otherwise(F.lit(0.0))
     return d.select(
-        "site_code", "date", "consultants", "consultations", "efficiency", band.alias("band"),
+        "site_code", "date", "consultants", "consultations", "efficiency", _sigma_band().alias("band"),
         (optimal - F.col("consultants")).alias("adjustment"),
     )

@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.constants import MATRIX_FULL_COLUMNS, MATRIX_SHORT_COLUMNS
-from monthwise.functions.expressions import clean_label, has_label, plain_number, with_calendar, year_from_source
+from monthwise.functions.expressions import clean_label, has_label, plain_number, report_year, with_calendar
 from monthwise.operators.deliveries import current_deliveries, current_matrix_rows
 
 FACT_COLUMNS = ["site_code", "service", "year", "month", "date", "month_name", "quarter", "semester", "value"]
+FACT_SCHEMA = (
+    "site_code string, service string, month int, date date, month_name string, quarter string, "
+    "semester string, value double, year int"
+)
 
 
 def month_text_cells(rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -44,12 +48,6 @@ def monthly_values(rows: DataFrame, keep: list[str]) -> DataFrame:
     return cells.select(*keep, "month", plain_number("text").alias("value")).where(F.col("value").isNotNull())
 
 
-def aggregate_facts(values: DataFrame) -> DataFrame:
-    """Sum counted cells per (site_code, service, year, month) and add the calendar columns."""
-    agg = values.groupBy("site_code", "service", "year", "month").agg(F.sum("value").alias("value"))
-    return with_calendar(agg).select(*FACT_COLUMNS)
-
-
 def build_monthly_facts(matrix: DataFrame) -> DataFrame:
     """Monthly fact table from CSV report matrices (current deliveries only).
 
@@ -59,7 +57,7 @@ def build_monthly_facts(matrix: DataFrame) -> DataFrame:
     (site_code, service, year, month), a key no single file can make hot.
     """
     cur = current_deliveries(matrix).select("source", "delivery_id")
-    rows = matrix.join(cur, ["source", "delivery_id"], "left_semi").withColumn("year", year_from_source("source"))
+    rows = matrix.join(cur, ["source", "delivery_id"], "left_semi").withColumn("year", report_year(matrix))
     rows = rows.where(F.col("year").isNotNull() & has_label("service")).withColumn("service", clean_label("service"))
     keys = ["site_code", "service", "year", "month"]
     vals = monthly_values(rows, ["site_code", "service", "year", "delivery_id", "row_idx"]).repartition(*keys)
@@ -75,8 +73,7 @@ def write_monthly_facts(facts: DataFrame, path: str, mode: str = "overwrite") ->
 
 def read_monthly_facts(spark, path: str) -> DataFrame:
     """Read back a stored monthly fact table with its columns in their usual order."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(c).cast("int") if c == "year" else F.col(c) for c in FACT_COLUMNS])
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
 
 def delivery_month_values(matrix: DataFrame) -> DataFrame:

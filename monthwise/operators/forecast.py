@@ -96,8 +96,27 @@ def _regularized(dates: pd.Series, values: np.ndarray) -> np.ndarray:
     return s.reindex(idx).fillna(float(np.mean(values))).to_numpy()
 
 
-def fit_series(pdf: pd.DataFrame, models: list[str], h: int, min_history: int = MIN_HISTORY) -> pd.DataFrame:
-    """Forecast rows (one per model and step) for one series, with each model's gate applied."""
+def _combine(rows: list[tuple], weights: dict[str, float]) -> list[tuple]:
+    """Ensemble rows of one series: per step, the weighted mean over the models that succeeded."""
+    steps: dict[tuple, list[tuple[float, float]]] = {}
+    for site, service, model, step, date, yhat, _, _, status in rows:
+        found = steps.setdefault((site, service, step, date), [])
+        if status == "ok":
+            found.append((weights[model], yhat))
+    out = []
+    for (site, service, step, date), found in steps.items():
+        total = sum(w for w, _ in found)
+        yhat = sum(w * y for w, y in found) / total if total else None
+        out.append((site, service, "ensemble", step, date, yhat, None, None, "ok" if total else "failed"))
+    return out
+
+
+def fit_series(pdf: pd.DataFrame, models: list[str], h: int, min_history: int = MIN_HISTORY,
+               weights: dict[str, float] | None = None) -> pd.DataFrame:
+    """Forecast rows (one per model and step) for one series, with each model's gate applied.
+
+    With `weights` the rows of the models' ensemble follow.
+    """
     pdf = pdf.sort_values("date")
     site, service = pdf["site_code"].iloc[0], pdf["service"].iloc[0]
     dates = pd.to_datetime(pdf["date"]).reset_index(drop=True)
@@ -138,6 +157,8 @@ def fit_series(pdf: pd.DataFrame, models: list[str], h: int, min_history: int =
             emit("forest", (pred, np.full(h, np.nan), np.full(h, np.nan)))
         except Exception:
             emit("forest", None)
+    if weights:
+        out += _combine(out, weights)
     return pd.DataFrame(out, columns=FORECAST_SCHEMA_COLUMNS)
 
 
@@ -146,14 +167,15 @@ def _days(dates: pd.Series) -> np.ndarray:
 
 
 def fit_all_series(values: DataFrame, models=tuple(MODELS), h: int = DEFAULT_HORIZON,
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, weights: dict[str, float] | None = None) -> DataFrame:
     """Fit the given models to every series of (site_code, service, date, value), in parallel.
 
-    Only series with at least the minimum history reach Python.
+    Only series with at least the minimum history reach Python. With `weights` the result
+    also has the ensemble's rows, from the same single fit.
     """
     models = list(models)
     eligible = spread_series(values, SERIES, partitions)
-    return eligible.groupBy(*SERIES).applyInPandas(lambda pdf: fit_series(pdf, models, h), FORECAST_SCHEMA)
+    return eligible.groupBy(*SERIES).applyInPandas(lambda pdf: fit_series(pdf, models, h, weights=weights), FORECAST_SCHEMA)
 
 
 def spread_series(values: DataFrame, key: list[str], partitions: int | None = None,
@@ -162,12 +184,14 @@ def spread_series(values: DataFrame, key: list[str], partitions: int | None = No
 
     The input of a fit is tiny next to its CPU cost, so adaptive execution
     would merge the shuffle into a handful of partitions; an explicit
-    partition count (a few per core by default) keeps the fits spread out.
+    partition count keeps the fits spread out. By default it is the session's
+    number of shuffle partitions, which is set to suit the data, and at least a few per core.
     The history length is a window over the already partitioned series, and
     the grouped fit that follows reuses the same partitioning: one shuffle in
     all, and a series never reaches Python unless it is long enough.
     """
-    n = partitions or max(8, 4 * values.sparkSession.sparkContext.defaultParallelism)
+    spark = values.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     w = Window.partitionBy(*key)
     spread = values.repartition(n, *key).withColumn("_months", F.size(F.collect_set("date").over(w)))
     return spread.where(F.col("_months") >= min_history).drop("_months")
@@ -197,10 +221,6 @@ def feature_importance(values: DataFrame) -> DataFrame:
 # --- combining and reporting ------------------------------------------------------------------
 
 
-def weights_frame(spark, weights: dict[str, float] = ENSEMBLE_WEIGHTS) -> DataFrame:
-    return spark.createDataFrame(list(weights.items()), "model string, weight double")
-
-
 def ensemble(forecasts: DataFrame, weights: dict[str, float] = ENSEMBLE_WEIGHTS) -> DataFrame:
     """Weighted mean per series and step over the models with status 'ok', weights renormalised.
 
@@ -307,14 +327,25 @@ def holdout_split(facts: DataFrame, holdout: int = DEFAULT_HORIZON, min_months:
 
 def forecast_accuracy(forecasts: DataFrame, held_out: DataFrame) -> DataFrame:
     """MAPE per series and model over held-out months matched by date, leaving out zero actuals."""
-    models = forecasts.where(F.col("status") == "ok").select(*SERIES, "model").distinct()
     f = forecasts.where(F.col("status") == "ok").select(*SERIES, "model", "date", "yhat")
     a = held_out.where(F.col("value") != 0).select(*SERIES, "date", F.col("value").alias("actual"))
-    m = f.join(a, [*SERIES, "date"])
     ape = F.abs(F.col("actual") - F.col("yhat")) / F.abs(F.col("actual"))
-    g = m.groupBy(*SERIES, "model").agg((100 * F.avg(ape)).alias("mape"), F.count("*").alias("n"))
-    return models.join(g, [*SERIES, "model"], "left").select(
-        *SERIES, "model", "mape", F.coalesce("n", F.lit(0)).cast("long").alias("n")
+    return f.join(a, [*SERIES, "date"], "left").groupBy(*SERIES, "model").agg(
+        (100 * F.avg(ape)).alias("mape"), F.count("actual").alias("n")
+    )
+
+
+def holdout_accuracy(facts: DataFrame) -> DataFrame:
+    """MAPE of every model and the ensemble on the last months of each long series, fitted without them."""
+    train, held = holdout_split(facts)
+    return forecast_accuracy(fit_all_series(train, weights=ENSEMBLE_WEIGHTS), held)
+
+
+def all_series_forecasts(facts: DataFrame) -> DataFrame:
+    """Model and ensemble forecasts of every eligible series, with report dates."""
+    fitted = fit_all_series(series_values(facts), weights=ENSEMBLE_WEIGHTS)
+    return with_report_date(fitted).select(
+        *SERIES, "model", "step", "date", "report_date", "yhat", "lower", "upper", "status"
     )
 
 

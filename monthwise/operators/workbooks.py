@@ -38,17 +38,18 @@ WORKBOOK_MONTHS = [
 ]
 
 
-def current_workbook_cells(cells: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Cells of each workbook file's current delivery (latest notice in the upload log).
-
-    A file whose current delivery could not be read has no cells and drops out.
-    A cell loaded twice is counted once.
-    """
+def current_delivery_cells(cells: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Cells of each workbook file's current delivery (latest notice in the upload log), as loaded."""
     notices = uploads.where(F.col("file_format") == "xlsx").select("source", "delivery_id", "received_at")
     cur = notices.groupBy("source").agg(
         F.max_by("delivery_id", F.struct("received_at", "delivery_id")).alias("delivery_id")
     )
-    kept = cells.join(cur, ["source", "delivery_id"], "left_semi")
+    return cells.join(cur, ["source", "delivery_id"], "left_semi")
+
+
+def current_workbook_cells(cells: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Cells of each workbook file's current delivery, a cell loaded twice counted once."""
+    kept = current_delivery_cells(cells, uploads)
     # A position loaded more than once keeps its first-loaded cell (smallest cell_id). Positions
     # are never hot keys, and the rank filter lets each task keep one cell per position before
     # the shuffle.
@@ -62,8 +63,13 @@ def _token(c: str = "text"):
     return F.upper(strip_ws(c))
 
 
-def detect_header_row(cells: DataFrame, keywords=HEADER_KEYWORDS, scan_rows: int = 10) -> DataFrame:
-    """(source, header_idx, score): the earliest best-scoring row among the first ten, else row 1."""
+def detect_header_row(
+    cells: DataFrame, keywords=HEADER_KEYWORDS, scan_rows: int = 10, sources: DataFrame | None = None
+) -> DataFrame:
+    """(source, header_idx, score): the earliest best-scoring row among the first ten, else row 1.
+
+    `sources` names the files, if that is cheaper to tell than from `cells`.
+    """
     tok = _token()
     head = cells.where((F.col("row_idx") < scan_rows) & F.col("text").isNotNull()).select(
         "source", "row_idx", tok.alias("tok")
@@ -81,7 +87,7 @@ def detect_header_row(cells: DataFrame, keywords=HEADER_KEYWORDS, scan_rows: int
         F.min_by("row_idx", F.struct(-F.col("score"), F.col("row_idx"))).alias("_best"),
     )
     # Sources whose first ten rows are empty still get the default header row.
-    sources = cells.select("source").distinct()
+    sources = cells.select("source").distinct() if sources is None else sources
     out = sources.join(best, "source", "left").select(
         "source",
         F.when(F.col("score") > 2, F.col("_best")).otherwise(F.lit(1)).cast("long").alias("header_idx"),
@@ -174,10 +180,6 @@ def conform_columns(names: DataFrame, aliases=HEADER_ALIASES) -> DataFrame:
     return hits.groupBy("source", "target").agg(F.max_by("col_idx", "alias_order").alias("col_idx"))
 
 
-def _columns_struct(prefix: str = "") -> list:
-    return [F.col(f"{prefix}`{c}`") for c in WORKBOOK_COLUMNS]
-
-
 class WorkbookLayout:
     """The resolved layout of every current workbook: cells, header row, column names, label column, targets.
 
@@ -282,7 +284,11 @@ def ingest_workbook_reports(cells: DataFrame, uploads: DataFrame, work_dir: str
     and its file name carries a report year. `work_dir`, a shared folder,
     holds the intermediate layout tables.
     """
-    layout = WorkbookLayout(cells, uploads, work_dir)
+    return accepted_rows(WorkbookLayout(cells, uploads, work_dir))
+
+
+def accepted_rows(layout: WorkbookLayout) -> DataFrame:
+    """The converted rows of the files that are accepted."""
     rows = converted_rows(layout)
     ok = key_service_coverage(rows, layout.labels).where("valid").select("source").distinct()
     return rows.join(ok, "source", "left_semi").where(F.col("year").isNotNull())
@@ -340,6 +346,28 @@ def workbook_monthly_facts(accepted: DataFrame) -> DataFrame:
 
 
 def clean_workbook_table(accepted: DataFrame) -> DataFrame:
-    """The converted matrix in its file layout: year, service and the 19 standard columns, in file order."""
-    return accepted.select("year", "service", *_columns_struct())
+    """The converted matrix in its file layout: where each line comes from, service and the 19 standard columns."""
+    return accepted.select("year", "source", "site_code", "row_idx", "service", *[f"`{c}`" for c in WORKBOOK_COLUMNS])
+
 
+def rejected_workbooks(layout: WorkbookLayout, uploads: DataFrame, keys=COVERAGE_KEY_SERVICES) -> DataFrame:
+    """(source, site_code, delivery_id, reason) of every workbook file whose current delivery is refused.
+
+    Reasons, in order: `unreadable` (no cells), `no_label_column`, `no_key_service` (no label below the header
+    mentions a key service).
+    """
+    latest = uploads.groupBy("source").agg(
+        F.max_by(F.struct("delivery_id", "site_code", "file_format"), F.struct("received_at", "delivery_id")).alias("c")
+    )
+    latest = latest.select("source", "c.*").where("file_format = 'xlsx'").drop("file_format")
+    readable = layout.cells.select("delivery_id").distinct().withColumn("readable", F.lit(True))
+    labelled = layout.labels.select("source").distinct().withColumn("labelled", F.lit(True))
+    valid = key_service_coverage(converted_rows(layout), layout.labels, keys).where("valid").select("source").distinct()
+    out = latest.join(readable, "delivery_id", "left").join(labelled, "source", "left")
+    out = out.join(valid.withColumn("valid", F.lit(True)), "source", "left")
+    reason = (
+        F.when(F.col("readable").isNull(), "unreadable")
+        .when(F.col("labelled").isNull(), "no_label_column")
+        .when(F.col("valid").isNull(), "no_key_service")
+    )
+    return out.select("source", "site_code", "delivery_id", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -6,9 +6,10 @@ year, month, value)`. The fact table is the sum of the contributions, so an
 upsert keyed by source is exact: a newer delivery of a file replaces that
 file's whole contribution (values it no longer carries disappear), a new file
 adds one, and a delivery that is not newer than the stored one changes
-nothing, which makes a repeated merge idempotent. Every merge writes a new
-version of the state and of the fact table; nothing is rewritten in place
-while it is being read.
+nothing, which makes a repeated merge idempotent. State and facts are stored
+by report year. A file belongs to one year, so a merge writes new versions of the
+years it touches and leaves all others as they are; nothing is rewritten in
+place while it is being read, and replaced versions are removed.
 """
 
 from __future__ import annotations
@@ -17,18 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.operators.deliveries import current_deliveries
-from monthwise.operators.facts import FACT_COLUMNS, monthly_values
+from monthwise.operators.facts import FACT_COLUMNS, FACT_SCHEMA, monthly_values
 from monthwise.functions.expressions import clean_label, has_label, with_calendar, year_from_source
+from monthwise.sources.tables import remove_own
 
 CONTRIBUTION_COLUMNS = ["source", "delivery_id", "received_at", "site_code", "service", "year", "month", "value"]
 CONTRIBUTION_SCHEMA = (
     "source string, delivery_id bigint, received_at timestamp_ntz, site_code string, service string, "
     "month int, value double, year int"
 )
-FACT_SCHEMA = (
-    "site_code string, service string, month int, date date, month_name string, quarter string, "
-    "semester string, value double, year int"
-)
 
 
 def source_contributions(matrix: DataFrame) -> DataFrame:
@@ -72,46 +70,67 @@ REGISTRY_SCHEMA = "source string, delivery_id bigint, received_at timestamp_ntz"
 
 
 class IncrementalFacts:
-    """A monthly fact table stored under `root`, versioned by merge.
+    """A monthly fact table stored under `root`, with a version for each report year.
 
-    Each version holds the delivery registry (newest delivery per file), the
-    contributions of those deliveries and the fact table summed from them.
+    Besides the facts it holds the delivery registry (newest delivery per file, one narrow
+    row each) and the contributions of those deliveries, which the facts are summed from.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root, self.version = spark, root.rstrip("/"), 0
-
-    def _path(self, version: int, part: str) -> str:
-        return f"{self.root}/v{version:05d}/{part}"
-
-    def _read(self, part: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(self.version, part))
-
-    def _write(self, registry: DataFrame, contrib: DataFrame) -> None:
-        self.version += 1
-        registry.write.mode("overwrite").parquet(self._path(self.version, "registry"))
-        contrib.write.mode("overwrite").partitionBy("year").parquet(self._path(self.version, "contributions"))
-        stored = self._read("contributions", CONTRIBUTION_SCHEMA)
-        facts_from_contributions(stored).write.mode("overwrite").partitionBy("year").parquet(
-            self._path(self.version, "facts")
-        )
+        self.years: dict[int, int] = {}
+        self.registry: DataFrame | None = None
+
+    def _path(self, part: str, year: int, version: int) -> str:
+        return f"{self.root}/{part}/year={year}/v{version:05d}"
+
+    def _read(self, part: str, schema: str, years) -> DataFrame:
+        paths = [self._path(part, y, self.years[y]) for y in sorted(years) if y in self.years]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, registry: DataFrame, contrib: DataFrame, years: list[int]) -> None:
+        """Store the contributions of the given years and the facts summed from them."""
+        old, self.version = dict(self.years), self.version + 1
+        path = f"{self.root}/registry/v{self.version:05d}"
+        registry.write.parquet(path)
+        self.registry = self.spark.read.schema(REGISTRY_SCHEMA).parquet(path)
+        work = f"{self.root}/merged/v{self.version:05d}"
+        contrib.write.partitionBy("year").parquet(work)
+        merged = self.spark.read.schema(CONTRIBUTION_SCHEMA).parquet(work)
+        for year in years:
+            of_year = merged.where(F.col("year") == year)
+            of_year.write.parquet(self._path("contributions", year, self.version))
+            facts_from_contributions(of_year).write.parquet(self._path("facts", year, self.version))
+            self.years[year] = self.version
+        replaced = [self._path(p, y, old[y]) for y in years if y in old for p in ("contributions", "facts")]
+        for unused in [work, *replaced]:
+            remove_own(self.spark, unused)
 
     def initialize(self, matrix: DataFrame) -> None:
         """Build and store the table from a first set of report rows."""
-        self._write(delivery_registry(matrix), source_contributions(matrix))
+        self._write(delivery_registry(matrix), source_contributions(matrix), report_years(matrix))
 
     def merge(self, matrix: DataFrame) -> None:
         """Upsert the deliveries among `matrix` rows into the stored table."""
-        registry = merge_registry(self._read("registry", REGISTRY_SCHEMA), delivery_registry(matrix))
+        years = report_years(matrix)
+        registry = merge_registry(self.registry, delivery_registry(matrix))
         contrib = merge_contributions(
-            self._read("contributions", CONTRIBUTION_SCHEMA).select(*CONTRIBUTION_COLUMNS),
+            self._read("contributions", CONTRIBUTION_SCHEMA, years).select(*CONTRIBUTION_COLUMNS),
             source_contributions(matrix).select(*CONTRIBUTION_COLUMNS),
             registry,
         )
-        self._write(registry, contrib)
+        self._write(registry, contrib, years)
 
     def facts(self) -> DataFrame:
-        return self._read("facts", FACT_SCHEMA).select(*FACT_COLUMNS)
+        return self._read("facts", FACT_SCHEMA, self.years).select(*FACT_COLUMNS)
+
+
+def report_years(matrix: DataFrame) -> list[int]:
+    """The report years among the rows: a few dozen at most."""
+    rows = matrix.select(year_from_source("source").alias("year")).where("year is not null").distinct()
+    return sorted(r["year"] for r in rows.collect())
 
 
 def merge_monthly_facts_incremental(spark: SparkSession, matrix: DataFrame, cutoff: str, root: str) -> DataFrame:

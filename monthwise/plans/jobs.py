@@ -24,7 +24,7 @@ from monthwise.plans import reports as rp
 from monthwise.streaming import report_stream as rs
 from monthwise.session import ship_package
 from monthwise.sources import files, tables
-from monthwise.sources.tables import new_output_dir
+from monthwise.sources.tables import keep_result, new_output_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -268,7 +268,10 @@ def delivery_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly values each re-sent CSV report changed against the delivery it replaced."""
     matrix = _matrix(spark, folder)
     deliveries = matrix.select("source", "delivery_id", "received_at").distinct()
-    return qa.delivery_revisions(fx.delivery_month_values(matrix), deliveries)
+    again = deliveries.groupBy("source").agg(F.count("*").alias("n")).where("n > 1")
+    # Only files that were sent again have their values read.
+    sent_again = matrix.join(again, "source", "left_semi")
+    return qa.delivery_revisions(fx.delivery_month_values(sent_again), deliveries)
 
 
 # Regions -------------------------------------------------------------------------------------
@@ -301,36 +304,39 @@ def approx_efficiency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # Workbooks -----------------------------------------------------------------------------------
 
 
-def _layout(spark: SparkSession, folder: str) -> wb.WorkbookLayout:
-    return wb.WorkbookLayout(read_table(spark, folder, "report_cells"), read_table(spark, folder, "report_uploads"),
-                             new_output_dir(spark, "workbook-layout"))
+def _from_layout(spark: SparkSession, folder: str, name: str, result) -> DataFrame:
+    """Store `result(layout)`; the copies of the cells that the layout makes on the way are removed again."""
+    work = new_output_dir(spark, "workbook-layout")
+    layout = wb.WorkbookLayout(read_table(spark, folder, "report_cells"), read_table(spark, folder, "report_uploads"), work)
+    return keep_result(result(layout), name, work)
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return wb.ingest_workbook_reports(read_table(spark, folder, "report_cells"),
-                                      read_table(spark, folder, "report_uploads"),
-                                      new_output_dir(spark, "workbook-layout"))
+    return _from_layout(spark, folder, "accepted-workbooks", wb.accepted_rows)
 
 
 def detect_header_row(spark: SparkSession, folder: str) -> DataFrame:
     """Header row of every current workbook delivery."""
-    return _layout(spark, folder).headers
+    cells, uploads = read_table(spark, folder, "report_cells"), read_table(spark, folder, "report_uploads")
+    sources = wb.current_delivery_cells(cells, uploads).select("source").distinct()
+    return wb.detect_header_row(wb.current_workbook_cells(cells, uploads), sources=sources)
 
 
 def promote_header(spark: SparkSession, folder: str) -> DataFrame:
     """Column names of every current workbook, from its header row."""
-    return _layout(spark, folder).names
+    return _from_layout(spark, folder, "workbook-names", lambda layout: layout.names)
 
 
 def detect_label_column(spark: SparkSession, folder: str) -> DataFrame:
     """Label column of every current workbook."""
-    return _layout(spark, folder).labels
+    return _from_layout(spark, folder, "workbook-labels", lambda layout: layout.labels)
 
 
 def key_service_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Key services each workbook's labels mention, and whether the file is valid."""
-    layout = _layout(spark, folder)
-    return wb.key_service_coverage(wb.converted_rows(layout), layout.labels)
+    return _from_layout(
+        spark, folder, "workbook-coverage", lambda layout: wb.key_service_coverage(wb.converted_rows(layout), layout.labels)
+    )
 
 
 def ingest_workbook_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,6 +344,12 @@ def ingest_workbook_reports(spark: SparkSession, folder: str) -> DataFrame:
     return _accepted(spark, folder).drop("present")
 
 
+def rejected_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbooks that ingest refuses, and why, so that facilities can be asked for a better file."""
+    uploads = read_table(spark, folder, "report_uploads")
+    return _from_layout(spark, folder, "rejected-workbooks", lambda layout: wb.rejected_workbooks(layout, uploads))
+
+
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, declared totals and key-service ratio of each accepted workbook."""
     return wb.ingest_summary(_accepted(spark, folder))
@@ -398,18 +410,10 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return fc.feature_importance(fc.series_values(_facts(spark, folder)))
 
 
-def _all_series_forecasts(facts: DataFrame) -> DataFrame:
-    models = fc.fit_all_series(fc.series_values(facts))
-    return fc.with_report_date(models.unionByName(fc.ensemble(models))).select(
-        "site_code", "service", "model", "step", "date", "report_date", "yhat", "lower", "upper", "status"
-    )
-
-
 def forecast_all_series(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast every eligible series with the three models and their ensemble; store and return the table."""
     out = new_output_dir(spark, "forecasts")
-    _all_series_forecasts(_facts(spark, folder)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return rp.stored_table(fc.all_series_forecasts(_facts(spark, folder)), out)
 
 
 def _stand_in_ensemble(spark: SparkSession, folder: str, h: int = 7) -> DataFrame:
@@ -440,9 +444,7 @@ def outlook_vs_last(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_accuracy_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout MAPE of each model and the ensemble over the last six months of every long series."""
-    train, held = fc.holdout_split(_facts(spark, folder))
-    models = fc.fit_all_series(train)
-    return fc.forecast_accuracy(models.unionByName(fc.ensemble(models)), held)
+    return fc.holdout_accuracy(_facts(spark, folder))
 
 
 def naive_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -505,8 +507,9 @@ def insights_report(spark: SparkSession, folder: str) -> DataFrame:
     """Long table of findings: outlook, potential, savings, variation and measured forecast accuracy."""
     matrix = _matrix(spark, folder)
     facts = rp.stored_facts(spark, matrix, new_output_dir(spark, "insights-monthly"))
-    return rp.insights_report(facts, fx.labelled_matrix_rows(matrix), rp.all_series_forecasts(facts),
-                              rp.holdout_accuracy(facts))
+    forecasts = rp.stored_table(fc.all_series_forecasts(facts), new_output_dir(spark, "insights-forecasts"))
+    accuracy = rp.stored_table(fc.holdout_accuracy(facts), new_output_dir(spark, "insights-accuracy"))
+    return rp.insights_report(facts, fx.labelled_matrix_rows(matrix), forecasts, accuracy)
 
 
 def analyse_activity_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -520,7 +523,10 @@ def activity_dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_clean_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every accepted workbook as a clean CSV matrix (one folder per year) and read the files back by header."""
+    """Write every accepted workbook as a clean CSV matrix (one folder per year) and read the files back by header.
+
+    The files keep each line's source, facility and row, so facts built from them equal the workbook facts.
+    """
     out = new_output_dir(spark, "clean-csv")
     files.write_clean_csv(wb.clean_workbook_table(_accepted(spark, folder)), out)
     return files.scan_matrix_csv(spark, out)

@@ -29,26 +29,33 @@ def stored_facts(spark: SparkSession, matrix: DataFrame, path: str) -> DataFrame
     return fx.read_monthly_facts(spark, path)
 
 
-def all_series_forecasts(facts: DataFrame) -> DataFrame:
-    """Model and ensemble forecasts of every eligible series, with report dates."""
-    models = fc.fit_all_series(fc.series_values(facts))
-    return fc.with_report_date(models.unionByName(fc.ensemble(models))).select(
-        "site_code", "service", "model", "step", "date", "report_date", "yhat", "lower", "upper", "status"
-    )
+def stored_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a table once and return the stored copy."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def export_results(spark: SparkSession, matrix: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
+def export_results(
+    spark: SparkSession, matrix: DataFrame, root: str, fmt: str = "parquet", facts: DataFrame | None = None,
+    forecasts: DataFrame | None = None,
+) -> DataFrame:
     """Write the five result datasets of a batch run under `root`; return (dataset, rows) read back.
 
     raw: current, de-duplicated report lines; monthly: the fact table;
     forecasts: ensemble forecasts; efficiency: monthly efficiency, null ratios
-    included; kpis: key-service KPIs with their peak and trough months.
+    included; kpis: key-service KPIs with their peak and trough months. A caller
+    that has the facts and forecasts already passes them on.
     """
-    facts = stored_facts(spark, matrix, f"{root}/monthly")
+    if facts is None:
+        facts = stored_facts(spark, matrix, f"{root}/monthly")
+    else:
+        fx.write_monthly_facts(facts, f"{root}/monthly")
+    if forecasts is None:
+        forecasts = fc.all_series_forecasts(facts)
     labelled = fx.labelled_matrix_rows(matrix)
     tables = {
         "raw": current_matrix_rows(matrix),
-        "forecasts": all_series_forecasts(facts).where(F.col("model") == "ensemble"),
+        "forecasts": forecasts.where(F.col("model") == "ensemble"),
         "efficiency": ef.monthly_efficiency(facts),
         "kpis": ex.service_kpis(labelled).join(ex.peak_trough(labelled), ["site_code", "year", "service"]),
     }
@@ -57,11 +64,11 @@ def export_results(spark: SparkSession, matrix: DataFrame, root: str, fmt: str =
         df.write.mode("overwrite").format(fmt).options(**writer_opts).save(f"{root}/{name}")
     counts = []
     for name in EXPORT_DATASETS:
-        path = f"{root}/{name}"
-        reader = spark.read.format(fmt).options(**writer_opts)
         if name == "monthly":
-            reader = spark.read
-        counts.append(reader.load(path).select(F.lit(name).alias("dataset"), F.count("*").alias("rows")))
+            back = fx.read_monthly_facts(spark, f"{root}/{name}")
+        else:
+            back = spark.read.format(fmt).options(**writer_opts).schema(tables[name].schema).load(f"{root}/{name}")
+        counts.append(back.select(F.lit(name).alias("dataset"), F.count("*").alias("rows")))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -108,12 +115,6 @@ def insights_report(facts: DataFrame, labelled: DataFrame, forecasts: DataFrame,
     )
 
 
-def holdout_accuracy(facts: DataFrame) -> DataFrame:
-    train, held = fc.holdout_split(facts)
-    models = fc.fit_all_series(train)
-    return fc.forecast_accuracy(models.unionByName(fc.ensemble(models)), held)
-
-
 def analyse_activity_batch(spark: SparkSession, matrix: DataFrame, root: str) -> DataFrame:
     """The batch analysis for every facility and year; one summary row per facility-year.
 
@@ -121,11 +122,10 @@ def analyse_activity_batch(spark: SparkSession, matrix: DataFrame, root: str) ->
     """
     facts = stored_facts(spark, matrix, f"{root}/monthly_base")
     labelled = fx.labelled_matrix_rows(matrix)
-    forecasts = all_series_forecasts(facts)
-    forecasts.write.mode("overwrite").parquet(f"{root}/forecasts_all")
-    forecasts = spark.read.parquet(f"{root}/forecasts_all")
-    export_results(spark, matrix, f"{root}/export")
-    insights_report(facts, labelled, forecasts, holdout_accuracy(facts)).write.mode("overwrite").parquet(
+    forecasts = stored_table(fc.all_series_forecasts(facts), f"{root}/forecasts_all")
+    accuracy = stored_table(fc.holdout_accuracy(facts), f"{root}/accuracy")
+    export_results(spark, matrix, f"{root}/export", facts=facts, forecasts=forecasts)
+    insights_report(facts, labelled, forecasts, accuracy).write.mode("overwrite").parquet(
         f"{root}/insights"
     )
     eff = ef.monthly_efficiency(facts)
@@ -156,9 +156,10 @@ def analyse_activity_batch(spark: SparkSession, matrix: DataFrame, root: str) ->
 def activity_dashboard_report(spark: SparkSession, matrix: DataFrame, root: str, h: int = 6) -> DataFrame:
     """The dashboard's figures for every facility as one long table (site_code, year, section, item, value).
 
-    Sections: family KPIs, category shares, demand trend totals, efficiency
-    (dashboard pairing), savings (actual and 75th percentile) and the
-    outlook of each family's trend-seasonal forecast against its last month.
+    Sections: family KPIs, category shares, monthly demand trend, efficiency
+    (dashboard pairing), savings (actual and 75th percentile), each family's
+    trend-seasonal forecast by month and its outlook against the last month.
+    Items of a monthly section end in the month, such as `Vaccination / 2023-04`.
     """
     facts = stored_facts(spark, matrix, f"{root}/monthly")
     labelled = fx.labelled_matrix_rows(matrix)
@@ -175,9 +176,10 @@ def activity_dashboard_report(spark: SparkSession, matrix: DataFrame, root: str,
         "site_code", "year", F.lit("category_share").alias("section"), F.col("category").alias("item"),
         F.col("share").alias("value"),
     )
-    trend = ex.demand_trend(facts).groupBy("site_code", F.year("date").alias("year"), "service").agg(
-        F.sum("value").alias("value")
-    ).select("site_code", "year", F.lit("demand_total").alias("section"), F.col("service").alias("item"), "value")
+    by_month = lambda name: F.concat_ws(" / ", name, F.date_format("date", "yyyy-MM")).alias("item")
+    trend = ex.demand_trend(facts).select(
+        "site_code", F.year("date").alias("year"), F.lit("demand_trend").alias("section"), by_month("service"), "value"
+    )
     eff = ef.monthly_efficiency_contains(facts)
     eff_stats = eff.groupBy("site_code", "year").agg(F.avg("efficiency").alias("value")).select(
         "site_code", "year", F.lit("efficiency").alias("section"), F.lit("mean_efficiency").alias("item"), "value"
@@ -191,9 +193,12 @@ def activity_dashboard_report(spark: SparkSession, matrix: DataFrame, root: str,
         F.col("annual_savings").alias("value"),
     )
     fam_fc = fc.forecast_family_series(fam, h)
-    fam_fc.write.mode("overwrite").parquet(f"{root}/family_forecasts")
-    fam_fc = spark.read.parquet(f"{root}/family_forecasts")
-    last_fc = fam_fc.where((F.col("kind") == "forecast") & (F.col("status") == "ok")).groupBy("site_code", "family").agg(
+    fam_fc = stored_table(fam_fc, f"{root}/family_forecasts").where((F.col("kind") == "forecast") & (F.col("status") == "ok"))
+    coming = fam_fc.select(
+        "site_code", F.year("date").alias("year"), F.lit("family_forecast").alias("section"), by_month("family"),
+        F.col("yhat").alias("value"),
+    )
+    last_fc = fam_fc.groupBy("site_code", "family").agg(
         F.max_by("yhat", "date").alias("forecast"), F.max("date").alias("_d")
     )
     last_obs = fam.groupBy("site_code", "family").agg(F.max_by("value", "date").alias("last_value"))
@@ -203,7 +208,7 @@ def activity_dashboard_report(spark: SparkSession, matrix: DataFrame, root: str,
             "value"
         ),
     )
-    parts = [kpis, shares, trend, eff_stats, sav, pct, outlook]
+    parts = [kpis, shares, trend, eff_stats, sav, pct, coming, outlook]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

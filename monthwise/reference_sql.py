@@ -49,7 +49,3 @@ def reference_sql(name: str) -> str:
     if re.match(r"(?i)^with\s", body):
         return "WITH " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
     return "WITH " + ",\n".join(ctes) + "\n" + body
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in _ROOT.rglob("*.sql"))

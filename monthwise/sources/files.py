@@ -1,20 +1,23 @@
 """Reading report files as delivered, and writing the converted matrix back out.
 
 - `scan_matrix_csv`: CSV report matrices whose headers differ from file to
-  file. A multi-file CSV read binds columns by position, which silently swaps
-  months when layouts differ, so the files are read as lines, each line is
-  parsed into fields, and fields are bound to columns by each file's own
-  header. Lines are numbered per file from the file's split offsets, so a
-  large file read by several tasks keeps its line order.
+  file. Each file is parsed on an executor and its fields are bound to columns
+  by its own header, whatever its width; quoted commas, quotes and line breaks
+  belong to the field.
 - `scan_workbooks`: the non-blank cells of the first sheet of `.xlsx` files,
-  decoded on executors (one workbook per input row, standard library only).
-  A file that cannot be read yields one row of kind 'error' with the reason.
+  decoded on executors, sheet rows one by one.
+- `rejected_files`: the files of a folder that could not be read, and why.
 - `write_clean_csv`: the converted matrix as CSV with a header, one folder per
   report year.
+
+Both readers name the delivery of each file: `source` (its path), `delivery_id`
+(from path and modification time), `received_at` (modification time) and
+`site_code` (from its path), so their rows go straight into the fact builds.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import posixpath
 import re
@@ -22,11 +25,11 @@ import zipfile
 import xml.etree.ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.constants import MATRIX_FULL_COLUMNS, MATRIX_SHORT_COLUMNS
-from monthwise.functions.expressions import strip_ws, year_from_source
+from monthwise.functions.expressions import year_from_source
 
 # Accented letters of French headers and their plain forms, for column names.
 ACCENTED = "àâäáãéèêëíìîïóòôöõúùûüçñÀÂÄÁÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÇÑ"
@@ -35,12 +38,18 @@ PLAIN = "aaaaaeeeeiiiiooooouuuucnAAAAAEEEEIIIIOOOOOUUUUCN"
 MATRIX_TEXT_COLUMNS = (
     ["service"] + MATRIX_SHORT_COLUMNS + list(MATRIX_FULL_COLUMNS.values()) + ["t1", "t2", "s1", "t3", "t4", "totaux"]
 )
-CELL_SCHEMA = "source string, row_idx bigint, col_idx int, text string, kind string"
+DELIVERY_SCHEMA = "source string, delivery_id bigint, received_at timestamp_ntz, site_code string"
+CELL_SCHEMA = DELIVERY_SCHEMA + ", cell_id bigint, row_idx bigint, col_idx int, text string, kind string"
+# Columns that a converted file may carry to say where its lines come from.
+ORIGIN_COLUMNS = ["source", "site_code", "row_idx"]
+# The folder that holds a file names its facility.
+SITE_PATTERN = r"([^/]+)/[^/]*$"
+BATCH_ROWS = 20_000
 
 
-def header_key(c) -> F.Column:
+def header_key(name: str) -> str:
     """A header as a column name: trimmed, lower-cased, accents removed."""
-    return F.translate(F.lower(strip_ws(c)), ACCENTED, PLAIN)
+    return name.strip().lower().translate(str.maketrans(ACCENTED, PLAIN))
 
 
 def file_path(uri) -> F.Column:
@@ -48,56 +57,92 @@ def file_path(uri) -> F.Column:
     return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(source, line_no, line) with line_no counted from 0 within each file."""
-    raw = spark.read.text(path).select(
-        file_path(F.col("_metadata.file_path")).alias("source"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("line"),
-    )
-    # Offsets of each split within its file: a tiny per-(file, split) table.
-    blocks = raw.groupBy("source", "_block").agg(F.count("*").alias("_n"))
-    w = Window.partitionBy("source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    within = Window.partitionBy("source", "_block").orderBy("_id")
-    lines = raw.withColumn("_k", F.row_number().over(within) - 1).join(
-        blocks.select("source", "_block", "_offset"), ["source", "_block"]
+def _files(spark: SparkSession, path: str, glob: str, site_pattern: str) -> DataFrame:
+    """The files below `path` that match `glob`, with the columns that name their delivery, and their content."""
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    source = file_path(F.col("path"))
+    return raw.select(
+        source.alias("source"),
+        F.shiftrightunsigned(F.xxhash64("path", "modificationTime"), 1).alias("delivery_id"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.regexp_extract(source, site_pattern, 1).alias("site_code"),
+        "content",
     )
-    return lines.select("source", (F.col("_offset") + F.col("_k")).alias("line_no"), "line")
 
 
-def scan_matrix_csv(spark: SparkSession, path: str, max_columns: int = 64, sep: str = ",") -> DataFrame:
+def _decoder(rows_of, columns: list[str], error_row):
+    """A mapInPandas function: the rows of each file, in batches, or one error row for a file that cannot be read."""
+
+    def decode(batches):
+        for pdf in batches:
+            for f in pdf.itertuples(index=False):
+                delivery, rows = tuple(f[:4]), []
+                try:
+                    for row in rows_of(bytes(f.content)):
+                        rows.append(delivery + row)
+                        if len(rows) >= BATCH_ROWS:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows = []
+                except Exception as exc:
+                    rows.append(delivery + error_row(f"{type(exc).__name__}: {exc}"))
+                yield pd.DataFrame(rows, columns=columns)
+
+    return decode
+
+
+def _csv_rows(sep: str):
+    names = MATRIX_TEXT_COLUMNS + [f"file_{c}" for c in ORIGIN_COLUMNS]
+
+    def rows_of(content: bytes):
+        lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), delimiter=sep, strict=True)
+        header = [header_key(h) for h in next(lines, [])]
+        if "service" not in header:
+            raise ValueError("no service column")
+        header = [f"file_{h}" if h in ORIGIN_COLUMNS else h for h in header]
+        at = [header.index(n) if n in header else None for n in names]
+        for k, line in enumerate(line for line in lines if line):
+            yield (k, None, *(line[i] if i is not None and i < len(line) and line[i] != "" else None for i in at))
+
+    return rows_of
+
+
+def _read_csv(spark: SparkSession, path: str, sep: str, glob: str, site_pattern: str) -> DataFrame:
+    names = MATRIX_TEXT_COLUMNS + [f"file_{c}" for c in ORIGIN_COLUMNS]
+    schema = DELIVERY_SCHEMA + ", row_idx bigint, error string, " + ", ".join(f"{n} string" for n in names)
+    columns = [c.split()[0] for c in schema.split(", ")]
+    decode = _decoder(_csv_rows(sep), columns, lambda why: (-1, why, *(None for _ in names)))
+    return _files(spark, path, glob, site_pattern).mapInPandas(decode, schema)
+
+
+def scan_matrix_csv(
+    spark: SparkSession, path: str, sep: str = ",", default_year: int | None = None, glob: str = "*.csv",
+    site_pattern: str = SITE_PATTERN,
+) -> DataFrame:
     """Report matrices from CSV files with a header line, bound to columns by each file's header.
 
-    Returns (source, year, row_idx, service, the month, subtotal and total
-    columns as text); a column a file lacks is null. `year` comes from a
-    `year=` folder when the files are partitioned that way, else from the
-    file name.
+    Returns the delivery columns, year, row_idx, service and the month, subtotal and total
+    columns as text; a column a file lacks is null. `year` comes from a `year=` folder when the files
+    are partitioned that way, else from the file name, else it is `default_year`. `site_pattern`
+    finds the facility in the path. A converted file's own source, site_code and row_idx columns
+    take precedence. Files that cannot be read are left to `rejected_files`.
     """
-    schema = ", ".join(f"c{i} STRING" for i in range(max_columns))
-    lines = _numbered_lines(spark, path).where(F.col("line") != "")
-    fields = lines.select(
-        "source", "line_no",
-        F.from_csv("line", schema, {"sep": sep, "mode": "PERMISSIVE"}).alias("f"),
-    ).select("source", "line_no", F.posexplode(F.array(*[F.col(f"f.c{i}") for i in range(max_columns)])))
-    headers = fields.where(F.col("line_no") == 0).select(
-        "source", "pos", header_key("col").alias("name")
-    ).where(F.col("name").isin(*MATRIX_TEXT_COLUMNS))
-    body = fields.where(F.col("line_no") > 0).join(headers, ["source", "pos"])
-    rows = body.groupBy("source", "line_no").agg(
-        *[F.max(F.when(F.col("name") == c, F.col("col"))).alias(c) for c in MATRIX_TEXT_COLUMNS]
-    )
+    rows = _read_csv(spark, path, sep, glob, site_pattern).where("error is null")
     part_year = F.regexp_extract("source", r"/year=([0-9]{4})/", 1)
-    year = F.coalesce(F.when(part_year != "", part_year.cast("int")), year_from_source("source"))
+    year = F.coalesce(F.when(part_year != "", part_year.cast("int")), year_from_source("source"), F.lit(default_year))
+    # Lines of one converted report may lie in several files; they are one delivery.
+    delivery = F.when(F.col("file_source").isNull(), F.col("delivery_id")).otherwise(
+        F.shiftrightunsigned(F.xxhash64("file_source"), 1)
+    )
     return rows.select(
-        "source", year.alias("year"), (F.col("line_no") - 1).alias("row_idx"), *MATRIX_TEXT_COLUMNS
+        F.coalesce("file_source", "source").alias("source"), delivery.alias("delivery_id"), "received_at",
+        F.coalesce("file_site_code", "site_code").alias("site_code"), year.cast("int").alias("year"),
+        F.coalesce(F.col("file_row_idx").try_cast("bigint"), "row_idx").alias("row_idx"), *MATRIX_TEXT_COLUMNS,
     )
 
 
 def write_clean_csv(clean: DataFrame, path: str) -> None:
-    """Write the converted matrix (service and the standard columns) as CSV with a header, by report year."""
-    clean.write.mode("overwrite").option("header", True).partitionBy("year").csv(path)
+    """Write the converted matrix as CSV with a header, by report year; quotes are doubled, as spreadsheets read them."""
+    clean.write.mode("overwrite").option("header", True).option("escape", '"').partitionBy("year").csv(path)
 
 
 # --- workbooks ----------------------------------------------------------------------------------
@@ -119,11 +164,26 @@ def _text_of(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
 
 
-def decode_workbook(content: bytes, max_bytes: int = 256 << 20) -> list[tuple[int, int, str, str]]:
-    """Non-blank cells (row_idx, col_idx, text, kind) of the first sheet of an .xlsx file."""
+def _elements(z: zipfile.ZipFile, name: str, tag: str):
+    """Each `tag` element of an XML file, one at a time; what has been read is dropped."""
+    with z.open(name) as f:
+        events = ET.iterparse(f, events=("start", "end"))
+        _, root = next(events)
+        stack = [root]
+        for event, el in events:
+            if event == "start":
+                stack.append(el)
+                continue
+            if stack[-1] is el:
+                stack.pop()
+            if el.tag == f"{{{_NS['m']}}}{tag}":
+                yield el
+                stack[-1].remove(el)
+
+
+def decode_workbook(content: bytes):
+    """Non-blank cells (row_idx, col_idx, text, kind) of the first sheet of an .xlsx file, row by row."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        if sum(i.file_size for i in z.infolist()) > max_bytes:
-            raise ValueError("workbook too large once uncompressed")
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         first = wb.find("m:sheets/m:sheet", _NS)
         rid = first.get(f"{{{_NS['r']}}}id")
@@ -132,52 +192,62 @@ def decode_workbook(content: bytes, max_bytes: int = 256 << 20) -> list[tuple[in
         sheet_path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
-        sheet = ET.fromstring(z.read(sheet_path))
-    out = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        for c in row.findall("m:c", _NS):
-            m = _REF.match(c.get("r", ""))
-            if not m:
-                continue
-            r_idx, c_idx = int(m.group(2)) - 1, _col_index(m.group(1))
-            t = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if t == "inlineStr":
-                is_el = c.find("m:is", _NS)
-                text, kind = (_text_of(is_el) if is_el is not None else None), "text"
-            elif v is None or v.text is None:
-                continue
-            elif t == "s":
-                text, kind = shared[int(v.text)], "text"
-            elif t in ("str",):
-                text, kind = v.text, "text"
-            elif t == "e":
-                text, kind = v.text, "other"
-            elif t == "b":
-                text, kind = ("TRUE" if v.text == "1" else "FALSE"), "other"
-            else:
-                num = float(v.text)
-                text, kind = (str(int(num)) if num.is_integer() else repr(num)), "number"
-            if text is not None and text != "":
-                out.append((r_idx, c_idx, text, kind))
-    return out
-
-
-def _decode_batches(batches):
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                for r, c, text, kind in decode_workbook(bytes(content)):
-                    rows.append((path, r, c, text, kind))
-            except Exception as exc:
-                rows.append((path, -1, -1, f"{type(exc).__name__}: {exc}", "error"))
-        yield pd.DataFrame(rows, columns=["source", "row_idx", "col_idx", "text", "kind"])
-
-
-def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """Cells of every workbook under `path`, decoded in parallel; unreadable files give an 'error' row."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
-    return files.select(file_path(F.col("path")).alias("path"), "content").mapInPandas(_decode_batches, CELL_SCHEMA)
+            shared = [_text_of(si) for si in _elements(z, "xl/sharedStrings.xml", "si")]
+        for row in _elements(z, sheet_path, "row"):
+            for c in row.findall("m:c", _NS):
+                cell = _cell(c, shared)
+                if cell:
+                    yield cell
+
+
+def _cell(c, shared: list[str]) -> tuple[int, int, str, str] | None:
+    m = _REF.match(c.get("r", ""))
+    if not m:
+        return None
+    t, v = c.get("t", "n"), c.find("m:v", _NS)
+    if t == "inlineStr":
+        is_el = c.find("m:is", _NS)
+        text, kind = (_text_of(is_el) if is_el is not None else None), "text"
+    elif v is None or v.text is None:
+        return None
+    elif t == "s":
+        text, kind = shared[int(v.text)], "text"
+    elif t == "str":
+        text, kind = v.text, "text"
+    elif t == "e":
+        text, kind = v.text, "other"
+    elif t == "b":
+        text, kind = ("TRUE" if v.text == "1" else "FALSE"), "other"
+    else:
+        num = float(v.text)
+        text, kind = (str(int(num)) if num.is_integer() else repr(num)), "number"
+    return (int(m.group(2)) - 1, _col_index(m.group(1)), text, kind) if text else None
+
+
+def _workbook_rows(content: bytes):
+    for r, c, text, kind in decode_workbook(content):
+        yield r << 20 | c, r, c, text, kind
+
+
+def _read_workbooks(spark: SparkSession, path: str, glob: str, site_pattern: str) -> DataFrame:
+    columns = [c.split()[0] for c in CELL_SCHEMA.split(", ")]
+    decode = _decoder(_workbook_rows, columns, lambda why: (-1, -1, -1, why, "error"))
+    return _files(spark, path, glob, site_pattern).mapInPandas(decode, CELL_SCHEMA)
+
+
+def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx", site_pattern: str = SITE_PATTERN) -> DataFrame:
+    """Cells of every workbook under `path`, with their delivery; unreadable files are left to `rejected_files`."""
+    return _read_workbooks(spark, path, glob, site_pattern).where("kind != 'error'")
+
+
+def workbook_notices(cells: DataFrame) -> DataFrame:
+    """The upload notices that go with scanned workbook cells."""
+    return cells.select("source", "delivery_id", "received_at", "site_code", F.lit("xlsx").alias("file_format")).distinct()
+
+
+def rejected_files(spark: SparkSession, path: str, sep: str = ",", site_pattern: str = SITE_PATTERN) -> DataFrame:
+    """(source, site_code, delivery_id, reason) of the CSV files and workbooks under `path` that cannot be read."""
+    lines = _read_csv(spark, path, sep, "*.csv", site_pattern).where("error is not null")
+    cells = _read_workbooks(spark, path, "*.xlsx", site_pattern).where("kind = 'error'")
+    keep = ["source", "site_code", "delivery_id"]
+    return lines.select(*keep, F.col("error").alias("reason")).union(cells.select(*keep, F.col("text").alias("reason")))

@@ -8,9 +8,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-REPORT_TABLES = ("facilities", "report_uploads", "report_cells", "report_matrix")
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table stored as `<folder>/<name>.parquet` (a file or a folder of parquet parts)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -40,3 +37,18 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run's output."""
     return f"{shared_dir(spark)}/monthwise-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def keep_result(df: DataFrame, name: str, work_dir: str) -> DataFrame:
+    """Store `df` in a fresh folder, then remove `work_dir`, which `new_output_dir` gave this run for what `df` reads."""
+    spark = df.sparkSession
+    out = new_output_dir(spark, name)
+    df.write.parquet(out)
+    remove_own(spark, work_dir)
+    return spark.read.schema(df.schema).parquet(out)

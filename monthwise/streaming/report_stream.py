@@ -6,13 +6,14 @@ decided by `(received_at, delivery_id)`, never by arrival order, so every
 micro-batch:
 
 1. lands its rows in `landing/batch=<id>` (overwritten if the batch is
-   replayed after a failure, so a replay never double counts);
-2. finds the groups it touches: (year, site_code) for the fact table, year
-   for the regional table;
-3. recomputes exactly those groups from every landed row, which resolves the
+   replayed after a failure, so a replay never double counts), by report year
+   and one of 64 buckets of facilities;
+2. notes which of these partitions it touches;
+3. recomputes exactly those from their landed rows, which resolves the
    current delivery of each file again;
 4. overwrites only those partitions of the output table (dynamic partition
-   overwrite), which is an in-place upsert of the changed groups.
+   overwrite). Each has a marker row besides its results, so that
+   one that has become empty is overwritten too.
 
 Progress is kept in the stream's checkpoint, so the job can be stopped at
 any batch boundary and restarted without loss or double counting.
@@ -22,12 +23,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from monthwise.functions.expressions import year_from_source
 from monthwise.operators.efficiency import monthly_efficiency
-from monthwise.operators.facts import FACT_COLUMNS, build_monthly_facts
+from monthwise.operators.facts import build_monthly_facts, read_monthly_facts
 from monthwise.operators.regional import regional_monthly_indicators
 
+BUCKETS = 64
+REGIONAL_SCHEMA = (
+    "region string, date date, sites bigint, consultants double, consultations double, pooled_efficiency double"
+)
 REGIONAL_COLUMNS = ["region", "date", "sites", "consultants", "consultations", "pooled_efficiency"]
 
 
@@ -42,34 +48,48 @@ class ReportStream:
         self.facts_path = f"{self.root}/monthly_facts"
         self.regional_path = f"{self.root}/regional_totals"
 
-    def _land(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.landing}/batch={batch_id}")
-
-    def _landed(self, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.landing).drop("batch")
+    def _land(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows; return the (year, bucket) partitions they touch, at most 64 for each report year."""
+        bucket = F.pmod(F.xxhash64("site_code"), F.lit(BUCKETS)).cast("int")
+        path = f"{self.landing}/batch={batch_id}"
+        placed = batch.withColumns({"year": year_from_source("source"), "bucket": bucket}).where("year is not null")
+        placed.write.mode("overwrite").partitionBy("year", "bucket").parquet(path)
+        return self.spark.read.schema(placed.schema).parquet(path).select("year", "bucket").distinct()
+
+    def _landed(self, schema, touched: list, columns: list[str]) -> DataFrame:
+        """All landed rows of the touched partitions; the condition on partition columns prunes the rest."""
+        keys = sorted({tuple(t[c] for c in columns) for t in touched})
+        wanted = F.lit(False)
+        for year in sorted({k[0] for k in keys}):
+            here = F.col("year") == year
+            if len(columns) > 1:
+                here = here & F.col("bucket").isin([k[1] for k in keys if k[0] == year])
+            wanted = wanted | here
+        full = StructType([*schema.fields, StructField("year", IntegerType()), StructField("bucket", IntegerType())])
+        return self.spark.read.schema(full).parquet(self.landing).where(wanted).drop("batch", "year", "bucket")
 
     def upsert_facts(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch body: land the rows, recompute touched (year, site_code) groups, overwrite them."""
-        self._land(batch, batch_id)
-        touched = batch.select("site_code", year_from_source("source").alias("year")).distinct()
-        landed = self._landed(batch.schema)
-        rows = landed.join(
-            touched.select("site_code", "year"), (landed.site_code == touched.site_code)
-            & (year_from_source(landed.source) == touched.year), "left_semi"
-        )
-        facts = build_monthly_facts(rows)
-        (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "site_code").parquet(self.facts_path))
+        """foreachBatch body: land the rows, recompute the touched partitions, overwrite them."""
+        touched = self._land(batch, batch_id).collect()
+        if not touched:
+            return
+        facts = build_monthly_facts(self._landed(batch.schema, touched, ["year", "bucket"]))
+        bucket = F.pmod(F.xxhash64("site_code"), F.lit(BUCKETS)).cast("int")
+        markers = self.spark.createDataFrame([(t["year"], t["bucket"]) for t in touched], "year int, bucket int")
+        (facts.withColumn("bucket", bucket).unionByName(markers, allowMissingColumns=True)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year", "bucket").parquet(self.facts_path))
 
     def upsert_regional(self, facilities: DataFrame):
         def body(batch: DataFrame, batch_id: int) -> None:
-            self._land(batch, batch_id)
-            years = batch.select(year_from_source("source").alias("year")).distinct()
-            landed = self._landed(batch.schema)
-            rows = landed.join(years, year_from_source(landed.source) == years.year, "left_semi")
-            eff = monthly_efficiency(build_monthly_facts(rows))
+            touched = self._land(batch, batch_id).collect()
+            if not touched:
+                return
+            eff = monthly_efficiency(build_monthly_facts(self._landed(batch.schema, touched, ["year"])))
             reg = regional_monthly_indicators(eff, facilities).withColumn("year", F.year("date"))
-            (reg.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            markers = self.spark.createDataFrame(sorted({(t["year"],) for t in touched}), "year int")
+            (reg.unionByName(markers, allowMissingColumns=True)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("year").parquet(self.regional_path))
         return body
 
@@ -82,11 +102,11 @@ class ReportStream:
         return q
 
     def facts(self) -> DataFrame:
-        df = self.spark.read.parquet(self.facts_path)
-        return df.select(*[F.col(c).cast("int") if c == "year" else F.col(c) for c in FACT_COLUMNS])
+        return read_monthly_facts(self.spark, self.facts_path).where("service is not null")
 
     def regional(self) -> DataFrame:
-        return self.spark.read.parquet(self.regional_path).select(*REGIONAL_COLUMNS)
+        df = self.spark.read.schema(REGIONAL_SCHEMA).parquet(self.regional_path)
+        return df.where("date is not null").select(*REGIONAL_COLUMNS)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

@@ -3,12 +3,13 @@
 import io
 import zipfile
 
-import pytest
 from pyspark.sql import functions as F
 
-from monthwise.functions.constants import WORKBOOK_COLUMNS
+from compare import assert_same_rows
 from monthwise.operators.facts import build_monthly_facts
-from monthwise.sources.files import decode_workbook, scan_matrix_csv, scan_workbooks, write_clean_csv
+from monthwise.operators.workbooks import ingest_workbook_reports, workbook_monthly_facts
+from monthwise.plans import jobs
+from monthwise.sources.files import decode_workbook, rejected_files, scan_matrix_csv, scan_workbooks, workbook_notices
 
 # Two made-up report files with different layouts and column orders.
 HAND_MADE = (
@@ -66,39 +67,69 @@ SHEET = (
 
 
 def test_decode_workbook_cells():
-    cells = decode_workbook(_xlsx(SHEET, ["RAPPORT", "PAGE", "Nombre de consultants"]))
+    cells = list(decode_workbook(_xlsx(SHEET, ["RAPPORT", "PAGE", "Nombre de consultants"])))
     assert (0, 0, "RAPPORT", "text") in cells and (1, 2, "JANVIER", "text") in cells
     assert (2, 1, "Nombre de consultants", "text") in cells and (2, 2, "1234", "number") in cells
     assert (2, 3, "12.5", "number") in cells and (2, 4, "#REF!", "other") in cells and (2, 26, "1 234", "text") in cells
 
 
-def test_scan_workbooks_in_parallel_reports_bad_files(spark, tmp_path):
-    (tmp_path / "w").mkdir()
-    (tmp_path / "w" / "rapport 2021.xlsx").write_bytes(_xlsx(SHEET, ["RAPPORT", "PAGE", "Nombre de consultants"]))
-    (tmp_path / "w" / "broken 2021.xlsx").write_bytes(b"not a zip file")  # deliberately corrupted for the test
-    got = scan_workbooks(spark, str(tmp_path / "w")).collect()
-    good = [r for r in got if r.source.endswith("rapport 2021.xlsx")]
-    bad = [r for r in got if r.source.endswith("broken 2021.xlsx")]
-    assert len(good) == 8 and len(bad) == 1 and bad[0].kind == "error" and bad[0].row_idx == -1
-
-
-def test_clean_csv_round_trip_keeps_twelve_months(spark, tmp_path):
-    values = [float(m) for m in range(1, 20)]
-    clean = spark.createDataFrame(
-        [("Nombre de consultants", 2023, *values)],
-        ", ".join(["service string", "year int"] + [f"`{c}` double" for c in WORKBOOK_COLUMNS]),
-    )
-    out = str(tmp_path / "clean")
-    write_clean_csv(clean, out)
-    back = scan_matrix_csv(spark, out)
-    assert [r.year for r in back.collect()] == [2023]
-    # The year lives in the partition folder; name each file after it, as delivered reports are.
-    matrix = back.select(
-        F.concat(F.lit("/clean/report_"), F.col("year").cast("string"), F.lit(".csv")).alias("source"),
-        "row_idx", "service", *[F.col(c) for c in back.columns if c not in ("source", "row_idx", "service", "year")],
-        F.lit(1).cast("bigint").alias("delivery_id"), F.lit("S").alias("site_code"),
-        F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("received_at"),
-    )
-    facts = {r.month: r.value for r in build_monthly_facts(matrix).collect()}
-    months = [1, 2, 3, 5, 6, 7, 10, 11, 12, 15, 16, 17]
-    assert facts == {m: float(v) for m, v in zip(range(1, 13), months)}
+def test_unreadable_files_are_reported(spark, tmp_path):
+    folder = tmp_path / "SITE-1"
+    folder.mkdir()
+    (folder / "rapport 2021.xlsx").write_bytes(_xlsx(SHEET, ["RAPPORT", "PAGE", "Nombre de consultants"]))
+    (folder / "broken 2021.xlsx").write_bytes(b"not a zip file")  # deliberately corrupted for the test
+    (folder / "rapport_2023.csv").write_text(HAND_MADE, encoding="utf-8")
+    (folder / "other_2023.csv").write_text("a,b\n1,2\n", encoding="utf-8")
+    assert scan_workbooks(spark, str(tmp_path)).count() == 8
+    assert scan_matrix_csv(spark, str(tmp_path)).count() == 2
+    got = {r.source.rsplit("/", 1)[1]: r for r in rejected_files(spark, str(tmp_path)).collect()}
+    assert set(got) == {"broken 2021.xlsx", "other_2023.csv"}
+    assert got["other_2023.csv"].site_code == "SITE-1" and "service" in got["other_2023.csv"].reason
+
+
+def test_csv_of_any_width_with_quotes_and_line_breaks(spark, tmp_path):
+    header = [f"extra{i}" for i in range(64)] + ["service", "JANVIER"]
+    line = ["x"] * 64 + ['"Salle ""A"",\nsoins"', "7"]
+    (tmp_path / "r_2020.csv").write_text("\n".join([",".join(header), ",".join(line), ""]), encoding="utf-8")
+    rows = scan_matrix_csv(spark, str(tmp_path)).collect()
+    assert [(r.service, r.janvier, r.year) for r in rows] == [('Salle "A",\nsoins', "7", 2020)]
+
+
+def test_sheet_rows_are_read_one_by_one():
+    rows = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c></row>' for i in range(1, 50_001))
+    assert sum(int(text) for _, _, text, _ in decode_workbook(_xlsx(rows, []))) == 50_000 * 50_001 // 2
+
+
+def test_folder_of_csv_files_to_facts(spark, tmp_path):
+    (tmp_path / "SITE-9").mkdir()
+    (tmp_path / "SITE-9" / "test_data.csv").write_text(HAND_MADE, encoding="utf-8")
+    assert build_monthly_facts(scan_matrix_csv(spark, str(tmp_path))).count() == 0
+    facts = build_monthly_facts(scan_matrix_csv(spark, str(tmp_path), default_year=2024)).collect()
+    assert len(facts) == 24 and {(r.site_code, r.year) for r in facts} == {("SITE-9", 2024)}
+
+
+def test_folder_of_workbooks_to_facts(spark, tmp_path):
+    months = ["JANVIER", "FEVRIER", "MARS", "AVRIL", "MAI", "JUIN", "JUILLET", "AOÛT", "SEPTEMBRE", "OCTOBRE", "NOVEMBRE", "DÉCEMBRE"]
+    head = ["PAGE", "INDICATEURS", *months, "TOTAUX"]
+    text = lambda ref, t: f'<c r="{ref}" t="inlineStr"><is><t>{t}</t></is></c>'
+    letters = "ABCDEFGHIJKLMNO"
+    sheet = '<row r="1">' + text("A1", "RAPPORT") + '</row><row r="2">' + "".join(text(f"{c}2", h) for c, h in zip(letters, head)) + "</row>"
+    sheet += '<row r="3">' + text("B3", "Nombre de consultants") + "".join(f'<c r="{c}3"><v>{i}</v></c>' for i, c in enumerate(letters[2:14], 1)) + "</row>"
+    (tmp_path / "SITE-7").mkdir()
+    (tmp_path / "SITE-7" / "rapport 2021.xlsx").write_bytes(_xlsx(sheet, []))
+    cells = scan_workbooks(spark, str(tmp_path))
+    facts = workbook_monthly_facts(ingest_workbook_reports(cells, workbook_notices(cells))).collect()
+    assert {(r.site_code, r.service, r.year, r.month, r.value) for r in facts} == {
+        ("SITE-7", "Nombre de consultants", 2021, m, float(m)) for m in range(1, 13)
+    }
+
+
+def test_clean_csv_round_trip_keeps_every_facility(spark, sf_dir):
+    back = jobs.export_clean_workbooks(spark, sf_dir)
+    got = build_monthly_facts(back).groupBy("site_code", "service", "year", "month").agg(F.sum("value").alias("value"))
+    want = jobs.workbook_monthly_facts(spark, sf_dir).select(*got.columns)
+    # A cell that the conversion leaves blank reads 0 on both sides.
+    assert_same_rows(got.toPandas(), want.toPandas())
+    accepted = jobs.ingest_workbook_reports(spark, sf_dir)
+    assert back.count() == accepted.count() > 0
+    assert accepted.groupBy("source", "row_idx").count().where("count > 1").count() == 0
