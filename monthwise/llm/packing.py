@@ -8,9 +8,10 @@ Pieces then find their place by their length and their rank among the pieces of
 from __future__ import annotations
 
 import heapq
+import os
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,81 +20,104 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from monthwise.llm.store import partitions, stored
+from monthwise.llm.text_hash import Lane, U, slices, words
 from monthwise.session import ship_package
 
-MOST_WORDS = 500_000  # words whose ids a worker remembers
-CHUNK = 1 << 22  # characters of text that are split into words at once
+MOST_WORDS = 2_000_000  # words whose ids a worker remembers
+LETTER, MARK = np.zeros(256, bool), np.zeros(256, bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+MARK[list(b".,;:!?")] = True
+WORD = Lane(61)
 
 
 class WordIds:
-    """Ids of texts whose tokenizer treats the stretches between white space independently."""
+    """Ids of texts, for a tokenizer that treats the stretches between white space independently.
+
+    Each different word is tokenized once and then known by its 64-bit hash.
+    """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        one, two, both, upper = self.tokenize(["a", ",", "a,", "A"])
+        self.splits, self.folds = both == one + two, upper == one
         self.forget()
 
     def forget(self) -> None:
-        self.codes: dict[str, int] = {"": 0}
-        self.ids, self.ends = array("I"), array("q", [0, 0])
-
-    def __call__(self, text: str) -> np.ndarray:
-        for c in "\t\n\v\f\r":
-            text = text.replace(c, " ")
-        words = text.split(" ")
-        codes = self.codes
-        new = [w for w in dict.fromkeys(words) if w not in codes]
-        if new:
-            if len(codes) + len(new) > MOST_WORDS:
-                self.forget()
-                codes = self.codes
-                new = [w for w in dict.fromkeys(words) if w]
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                codes[word] = len(codes)
-                self.ids.extend(found.ids)
-                self.ends.append(len(self.ids))
-        at = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-        ends = np.frombuffer(self.ends, np.int64)
-        begin, count = ends[at], ends[at + 1] - ends[at]
-        begin = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return np.frombuffer(self.ids, np.uint32)[begin] if len(begin) else np.zeros(0, np.uint32)
+        self.words, self.begin, self.count = np.zeros(0, U), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def tokenize(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add the ids of new words, whose hashes ascend."""
+        found = self.tokenize(words)
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        begin = len(self.ids) + np.cumsum(count) - count
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, count.sum())])
+        at = np.searchsorted(self.words, hashes)
+        self.words = np.insert(self.words, at, hashes)
+        self.begin, self.count = np.insert(self.begin, at, begin), np.insert(self.count, at, count)
+
+    def words_of(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes, and start and end of each word. Fewer words differ if the tokenizer lets case and final marks be split off."""
+        text = data.tobytes().lower()
+        if not any(s in text for s in self.special):
+            if self.splits and len(data):
+                bounds = np.union1d(bounds, np.flatnonzero(LETTER[data[:-1]] & MARK[data[1:]]) + 1)
+            if self.folds:
+                data = np.frombuffer(text, np.uint8)
+        return data, *words(data, bounds)[:2]
+
+    def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a slice, and the bounds of each text's share."""
+        data, start, end = self.words_of(data, bounds)
+        hashes, first, at = np.unique(WORD.stretch(WORD.prefix(data), start, end), return_index=True, return_inverse=True)
+        if len(self.words) + len(hashes) > MOST_WORDS:
+            self.forget()
+        at_most = np.append(self.words, U(0))[np.searchsorted(self.words, hashes)]
+        new = at_most != hashes
+        if new.any():
+            raw = data.tobytes()
+            self.learn(hashes[new], [raw[a:b].decode() for a, b in zip(start[first[new]], end[first[new]])])
+        known = np.searchsorted(self.words, hashes)[at] if len(at) else at
+        begin, count = self.begin[known], self.count[known]
+        ends = np.r_[0, np.cumsum(count)]
+        shares = ends[np.searchsorted(start, bounds)]
+        return self.ids[np.repeat(begin - ends[:-1], count) + np.arange(ends[-1])], shares
 
 
 _LOADED: dict[str, WordIds] = {}
 
 
-def _pieces(path: str, end_id: int, size: int):
+def _pieces(path: str, end_id: int, size: int, with_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if path not in _LOADED:
             _LOADED[path] = WordIds(path)
         encode = _LOADED[path]
         for batch in batches:
-            ids, rows = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text, parts, at = text.as_py() or "", [], 0
-                while at < len(text):  # a very long text is cut after a space
-                    end = at + CHUNK if at + CHUNK < len(text) else len(text)
-                    end = text.rfind(" ", at, end) + 1 if end < len(text) and " " in text[at:end] else len(text)
-                    parts.append(encode(text[at:end]))
-                    at = end
-                own = np.concatenate([*parts, np.array([end_id], np.uint32)]).astype("<u4")
-                for start in range(0, len(own), size):
-                    piece = own[start : start + size]
-                    ids.append(piece)
-                    rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(own)))
-                if len(rows) >= 5000:
-                    yield out(rows, ids)
-                    ids, rows = [], []
-            yield out(rows, ids)
-
-    def out(rows: list, ids: list) -> pa.RecordBatch:
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        every = np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32)
-        return pa.RecordBatch.from_arrays(
-            [*(pa.array([r[c] for r in rows], pa.int64()) for c in range(5)), pa.ListArray.from_arrays(pa.array(ends), pa.array(every))],
-            ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"],
-        )
+            doc_ids = batch.column(0).to_pylist()
+            for row, data, bounds in slices(batch.column(1)):
+                every, at = encode(data, bounds)
+                rows, pieces = [], []
+                for k in range(len(bounds) - 1):
+                    own = np.append(every[at[k] : at[k + 1]], np.uint32(end_id)).astype("<u4", copy=False)
+                    for start in range(0, len(own), size):
+                        piece = own[start : start + size]
+                        rows.append((doc_ids[row + k], start, len(piece), zlib.crc32(piece), len(own)))
+                        if with_ids:
+                            pieces.append(piece)
+                columns = [pa.array([r[c] for r in rows], pa.int64()) for c in range(5)]
+                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+                if with_ids:
+                    ends = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(pieces).view(np.int32))))
+                    names.append("ids")
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return cut
 
@@ -132,9 +156,9 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, size: int = 4096
     sequence fill it from 0 without gaps. Rows that repeat a doc_id are packed once each.
     """
     ship_package(docs.sparkSession)
-    columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
-    cut = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pieces(tokenizer_path, end_id, size), columns)
-    pieces = stored(cut if with_ids else cut.drop("ids"), "token-pieces")
+    columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    pieces = stored(texts.mapInArrow(_pieces(tokenizer_path, end_id, size, with_ids), columns), "token-pieces")
 
     # Ranks: a common length is dealt over many slots, which are counted first and then ranked on their own.
     slot = F.pmod(F.xxhash64("doc_id", "start"), F.lit(partitions(docs))).alias("slot")
