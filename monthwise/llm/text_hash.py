@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 U = np.uint64
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -30,32 +30,36 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(31))
 
 
+class Powers:
+    """Growing powers of the base and of its inverse, shared by all hash functions."""
+
+    base = 0x5851F42D4C957F2D
+    up = down = np.ones(1, U)
+
+    @classmethod
+    def reach(cls, n: int) -> None:
+        if len(cls.up) <= n:
+            size = max(n + 1, SLICE_BYTES + 1)
+            up, down = np.full(size, cls.base, U), np.full(size, pow(cls.base, -1, 2**64), U)
+            up[0] = down[0] = 1
+            cls.up, cls.down = np.cumprod(up, dtype=U), np.cumprod(down, dtype=U)
+
+
 class Lane:
     """One independent hash function for stretches of a buffer."""
 
     def __init__(self, seed: int):
-        rng = np.random.default_rng(seed)
-        self.table = rng.integers(0, 2**64, 256, dtype=U)
-        self.base = int(rng.integers(0, 2**61)) * 8 + 5
-        self.inverse = pow(self.base, -1, 2**64)
-        self.up = self.down = np.ones(1, U)
-
-    def _powers(self, n: int) -> None:
-        if len(self.up) <= n:
-            size = max(n + 1, SLICE_BYTES + 1)
-            up, down = np.full(size, self.base, U), np.full(size, self.inverse, U)
-            up[0] = down[0] = 1
-            self.up, self.down = np.cumprod(up, dtype=U), np.cumprod(down, dtype=U)
+        self.table = np.random.default_rng(seed).integers(0, 2**64, 256, dtype=U)
 
     def prefix(self, data: np.ndarray) -> np.ndarray:
-        self._powers(len(data))
+        Powers.reach(len(data))
         sums = np.zeros(len(data) + 1, U)
-        np.cumsum(self.table[data] * self.up[: len(data)], out=sums[1:])
+        np.cumsum(self.table[data] * Powers.up[: len(data)], out=sums[1:])
         return sums
 
     def stretch(self, prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of data[start:end], one for each pair of positions."""
-        return mix((prefix[end] - prefix[start]) * self.down[start] + (end - start).astype(U))
+        return mix((prefix[end] - prefix[start]) * Powers.down[start] + (end - start).astype(U))
 
 
 def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
