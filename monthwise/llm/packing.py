@@ -167,21 +167,16 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, size: int = 4096
     slots = stored(slots.withColumn("before", F.coalesce(before, F.lit(0))), "length-slots")
     # One row for each length up to `size` comes to the driver.
     counts = {r["length"]: r["n"] for r in slots.groupBy("length").agg(F.sum("count").alias("n")).collect()}
-    plan = np.array(sorted(plan_sequences(counts, size)), dtype=np.int64).reshape(-1, 4)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = (plan[:, 0] << 48) + plan[:, 1]
-        for batch in batches:
-            rank = np.asarray(batch.column(batch.num_columns - 1), dtype=np.int64)
-            length = np.asarray(batch.column(2), dtype=np.int64)
-            at = np.searchsorted(keys, (length << 48) + rank, "right") - 1
-            sequence = plan[at, 2] + rank - plan[at, 1]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sequence), pa.array(plan[at, 3])], [*batch.schema.names[:-1], "sequence_id", "offset"]
-            )
+    # The plan's size depends on `size` alone: some ten thousand rows, which are broadcast.
+    rows = sorted(plan_sequences(counts, size))
+    ends = [b[1] if a[0] == b[0] else counts[a[0]] for a, b in zip(rows, [*rows[1:], (0, 0)])]
+    plan = docs.sparkSession.createDataFrame(
+        [(*row, end) for row, end in zip(rows, ends)], "plan_length long, from_rank long, sequence long, offset long, to_rank long"
+    )
 
     ranked = pieces.withColumn("slot", slot).withColumn("own", F.row_number().over(W.partitionBy("length", "slot").orderBy("doc_id", "start")))
     ranked = ranked.join(slots.drop("count"), ["length", "slot"]).withColumn("rank", (F.col("before") + F.col("own") - 1).cast("long"))
-    ranked = ranked.select(*pieces.columns, "rank")
-    schema = ranked.drop("rank").schema.add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(place, schema)
+    here = (F.col("length") == F.col("plan_length")) & (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank"))
+    return ranked.join(F.broadcast(plan), here).select(
+        *pieces.columns, (F.col("sequence") + F.col("rank") - F.col("from_rank")).alias("sequence_id"), "offset"
+    )

@@ -7,13 +7,22 @@ from pyspark.sql import DataFrame
 from monthwise.sources.tables import new_output_dir
 
 
+BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS = "1000"  # texts that Spark hands to Python at once, so that a batch of long ones stays small
+
+
 class Stored:
     """A table written once; `frame` reads it back and `drop` removes it when nothing needs it any more."""
 
     def __init__(self, df: DataFrame, name: str):
         self.spark = df.sparkSession
         self.path = new_output_dir(self.spark, name)
-        df.write.parquet(self.path)
+        before = self.spark.conf.get(BATCH)
+        self.spark.conf.set(BATCH, TEXTS)
+        try:
+            df.write.parquet(self.path)
+        finally:
+            self.spark.conf.set(BATCH, before)
         self.frame = self.spark.read.schema(df.schema).parquet(self.path)
 
     def drop(self) -> None:

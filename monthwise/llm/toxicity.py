@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.llm.store import stored
 from monthwise.llm.text_hash import LOWER, Lane, U, slices, words
 from monthwise.session import ship_package
 
@@ -148,7 +149,8 @@ def score_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
                 scores = machine.scores(*_terms(data, bounds), n)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, n), pa.array(scores)], ["doc_id", "score"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return stored(texts.mapInArrow(score, "doc_id long, score double"), "toxicity-scores")
 
 
 def held_out(doc_id: Column) -> Column:
