@@ -6,7 +6,6 @@ from monthwise.functions.expressions import clean_label
 from monthwise.operators.deliveries import latest_deliveries
 from monthwise.operators.efficiency import efficiency_outliers, efficiency_review
 from monthwise.operators.facts import build_monthly_facts
-from monthwise.operators.workbooks import WorkbookLayout, rejected_workbooks
 from monthwise.plans import jobs
 from monthwise.plans.reports import EXPORT_DATASETS, export_results
 from monthwise.sources.tables import new_output_dir, read_table

@@ -6,6 +6,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from monthwise.functions.expressions import clean_label
 from monthwise.operators.facts import build_monthly_facts
 from monthwise.operators.workbooks import ingest_workbook_reports, workbook_monthly_facts
 from monthwise.plans import jobs
@@ -127,8 +128,9 @@ def test_folder_of_workbooks_to_facts(spark, tmp_path):
 def test_clean_csv_round_trip_keeps_every_facility(spark, sf_dir):
     back = jobs.export_clean_workbooks(spark, sf_dir)
     got = build_monthly_facts(back).groupBy("site_code", "service", "year", "month").agg(F.sum("value").alias("value"))
-    want = jobs.workbook_monthly_facts(spark, sf_dir).select(*got.columns)
-    # A cell that the conversion leaves blank reads 0 on both sides.
+    # Workbook facts keep labels as typed; facts built from files join those that differ in accent encoding only.
+    want = jobs.workbook_monthly_facts(spark, sf_dir).withColumn("service", clean_label("service"))
+    want = want.groupBy("site_code", "service", "year", "month").agg(F.sum("value").alias("value"))
     assert_same_rows(got.toPandas(), want.toPandas())
     accepted = jobs.ingest_workbook_reports(spark, sf_dir)
     assert back.count() == accepted.count() > 0
