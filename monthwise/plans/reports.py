@@ -156,7 +156,7 @@ def analyse_activity_batch(spark: SparkSession, matrix: DataFrame, root: str) ->
 def activity_dashboard_report(spark: SparkSession, matrix: DataFrame, root: str, h: int = 6) -> DataFrame:
     """The dashboard's figures for every facility as one long table (site_code, year, section, item, value).
 
-    Sections: family KPIs, category shares, monthly demand trend, efficiency
+    Sections: family KPIs, category shares, demand by month and year, efficiency
     (dashboard pairing), savings (actual and 75th percentile), each family's
     trend-seasonal forecast by month and its outlook against the last month.
     Items of a monthly section end in the month, such as `Vaccination / 2023-04`.
@@ -180,6 +180,9 @@ def activity_dashboard_report(spark: SparkSession, matrix: DataFrame, root: str,
     trend = ex.demand_trend(facts).select(
         "site_code", F.year("date").alias("year"), F.lit("demand_trend").alias("section"), by_month("service"), "value"
     )
+    totals = ex.demand_trend(facts).groupBy("site_code", F.year("date").alias("year"), "service").agg(
+        F.sum("value").alias("value")
+    ).select("site_code", "year", F.lit("demand_total").alias("section"), F.col("service").alias("item"), "value")
     eff = ef.monthly_efficiency_contains(facts)
     eff_stats = eff.groupBy("site_code", "year").agg(F.avg("efficiency").alias("value")).select(
         "site_code", "year", F.lit("efficiency").alias("section"), F.lit("mean_efficiency").alias("item"), "value"
@@ -208,7 +211,7 @@ def activity_dashboard_report(spark: SparkSession, matrix: DataFrame, root: str,
             "value"
         ),
     )
-    parts = [kpis, shares, trend, eff_stats, sav, pct, coming, outlook]
+    parts = [kpis, shares, trend, totals, eff_stats, sav, pct, coming, outlook]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

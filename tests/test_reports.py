@@ -28,7 +28,7 @@ def test_insights_carry_the_expected_metrics(spark, small_dir):
 
 def test_dashboard_sections(spark, small_dir):
     out = jobs.activity_dashboard_report(spark, small_dir).toPandas()
-    assert {"family_kpis", "category_share", "demand_total", "efficiency", "savings"} <= set(out.section)
+    assert {"family_kpis", "category_share", "demand_total", "demand_trend", "family_forecast", "efficiency", "savings"} <= set(out.section)
     shares = out[out.section == "category_share"].groupby(["site_code", "year"]).value.sum()
     assert ((shares - 1).abs() < 1e-9).all()
 
