@@ -1,7 +1,8 @@
 """Score documents by how usual their word pairs are in the rest of the corpus.
 
 Stupid backoff: a word scores the share of its predecessor's occurrences in which it follows; if no other
-document has the pair, it scores 0.4 times its own share of all words. Every document's pairs are dealt out by hash,
+document has the pair, it scores 0.4 times its own share of all words. Very common pairs are found first by
+Misra-Gries summaries, counted exactly, and scored where the texts are read. All other pairs are dealt out by hash,
 packed in arrays, so that each task holds the count table of its hashes and joins it to the pairs it was
 built from. The scores found are then summed per document.
 """
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.store import partitions
+from monthwise.llm.store import partitions, stored
 from monthwise.llm.text_hash import LOWER, Lane, U, slices, windows, words
 from monthwise.session import ship_package
 
@@ -24,6 +25,7 @@ CLASSES = 1 << 20  # words are counted by the last 20 bits of their hash, which
 BACKOFF = 0.4
 STEP = 0.1  # logarithms travel in tenths
 SLICE = 8 << 20
+COMMON = 4096  # pairs that are scored without a shuffle; no other one makes up more than 2/4096 of all pairs
 
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,24 +34,66 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return WORD.stretch(WORD.prefix(data), start, end), owner
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CLASSES, np.int64)
-    for batch in batches:
-        for _, data, bounds in slices(batch.column(0)):
-            counts += np.bincount((_words(data, bounds)[0] % U(CLASSES)).astype(np.int64), minlength=CLASSES)
-    at = np.flatnonzero(counts)
-    for some in np.array_split(at, len(at) // 100_000 + 1):
-        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(counts[some])], ["word", "n"])
+def _survey(common: int):
+    """Word counts by class, and a Misra-Gries summary of the word pairs."""
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CLASSES, np.int64)
+        held, often = np.zeros(0, U), np.zeros(0, np.int64)
+        for batch in batches:
+            for _, data, bounds in slices(batch.column(0)):
+                word, owner = _words(data, bounds)
+                counts += np.bincount((word % U(CLASSES)).astype(np.int64), minlength=CLASSES)
+                pairs, n = np.unique(windows(word, owner, 2)[0], return_counts=True)
+                held, at = np.unique(np.concatenate([held, pairs]), return_inverse=True)
+                often = np.bincount(at, np.concatenate([often, n]), len(held)).astype(np.int64)
+                if len(held) > common:
+                    often -= np.partition(often, -common - 1)[-common - 1]
+                    held, often = held[often > 0], often[often > 0]
+        at = np.flatnonzero(counts)
+        for is_pair, keys, n in ((False, at, counts[at]), (True, held.view(np.int64), often)):
+            for some in np.array_split(np.arange(len(keys)), len(keys) // 100_000 + 1):
+                columns = [pa.array(np.full(len(some), is_pair)), pa.array(keys[some]), pa.array(n[some])]
+                yield pa.RecordBatch.from_arrays(columns, ["is_pair", "key", "n"])
+
+    return survey
+
+
+def _count_pairs(common: np.ndarray):
+    """How often each of the given pairs, whose hashes ascend, occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(common) + 1, np.int64)
+        for batch in batches:
+            for _, data, bounds in slices(batch.column(0)):
+                counts += np.bincount(_find(common, windows(*_words(data, bounds), 2)[0]), minlength=len(counts))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(common))), pa.array(counts[:-1])], ["at", "n"])
+
+    return count
+
+
+def _find(common: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Place of each pair in `common`; the length of `common` for those that it lacks."""
+    at = np.searchsorted(common, pairs)
+    return np.where(np.append(common, U(0))[at] == pairs, at, len(common))
+
+
+def _log_scores(elsewhere: np.ndarray, seen: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+    """Logarithm of each pair's score, by how often other documents have it."""
+    return np.where(elsewhere > 0, np.log(np.maximum(elsewhere, 1)) - seen * STEP, -(unseen * STEP))
 
 
 PACKED = (
-    "part int, docs array<long>, n_words array<int>, first array<double>, sizes array<int>, "
+    "part int, docs array<long>, n_words array<int>, n_seen array<int>, score array<double>, sizes array<int>, "
     "pairs binary, times binary, seen binary, unseen binary"
 )
 
 
-def _deal(counts: np.ndarray, parts: int):
-    """One row for each part of the hashes and slice of texts, with the pairs of each text that fall there."""
+def _deal(counts: np.ndarray, common: np.ndarray, times_common: np.ndarray, parts: int):
+    """One row for each part of the hashes and slice of texts, with the pairs of each text that fall there.
+
+    First words and common pairs are scored here; the score goes to one of the text's parts.
+    """
     total = max(int(counts.sum()), 1)
     tenth = lambda x: np.clip(np.rint(x / STEP), 0, 255).astype(np.uint8)
 
@@ -61,9 +105,9 @@ def _deal(counts: np.ndarray, parts: int):
                 word, owner = _words(data, bounds)
                 often = np.log(np.maximum(counts[(word % U(CLASSES)).astype(np.int64)], 1))
                 lengths = np.bincount(owner, minlength=n)
-                first = np.zeros(n)
+                score = np.zeros(n)
                 new = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]][: len(owner)])
-                first[owner[new]] = often[new] - np.log(total)
+                score[owner[new]] = often[new] - np.log(total)
                 pairs, at = windows(word, owner, 2)
                 part = (pairs % U(parts)).astype(np.int64)
                 order = np.lexsort((pairs, owner[at], part))
@@ -73,6 +117,12 @@ def _deal(counts: np.ndarray, parts: int):
                 times = np.diff(np.r_[new, len(pairs)]).astype("<u4")
                 pairs, at, part, text = pairs[new], at[new], part[new], text[new]
                 seen, unseen = tenth(often[at]), tenth(np.log(total / BACKOFF) - often[at + 1])
+                place = _find(common, pairs)
+                often_seen, rare = np.flatnonzero(place < len(common)), place == len(common)
+                elsewoften_seen = times_common[place[often_seen]] - times[often_seen]
+                score += np.bincount(text[often_seen], _log_scores(elsewoften_seen, seen[often_seen], unseen[often_seen]) * times[often_seen], n)
+                found = np.bincount(text[often_seen], times[often_seen] * (elsewoften_seen > 0), n).astype(np.int64)
+                pairs, part, text, times, seen, unseen = (x[rare] for x in (pairs, part, text, times, seen, unseen))
                 cuts = np.searchsorted(part, np.arange(parts + 1))
                 home = np.arange(n) % parts  # the part that also counts the text's words
                 out = []
@@ -84,16 +134,16 @@ def _deal(counts: np.ndarray, parts: int):
                     here = home[docs] == p
                     sizes = np.bincount(np.searchsorted(docs, text[some]), minlength=len(docs))
                     blobs = [x[some].tobytes() for x in (pairs, times, seen, unseen)]
-                    out.append((p, ids.take(pa.array(docs + row)), lengths[docs] * here, first[docs] * here, sizes, *blobs))
+                    out.append((p, ids.take(pa.array(docs + row)), lengths[docs] * here, found[docs] * here, score[docs] * here, sizes, *blobs))
                 if out:
-                    lists = [pa.array([o[c] for o in out], pa.list_(t)) for c, t in ((2, pa.int32()), (3, pa.float64()), (4, pa.int32()))]
+                    lists = [pa.array([o[c] for o in out], pa.list_(t)) for c, t in ((2, pa.int32()), (3, pa.int32()), (4, pa.float64()), (5, pa.int32()))]
                     docs = pa.ListArray.from_arrays(
                         pa.array(np.cumsum([0, *(len(o[1]) for o in out)]).astype(np.int32)), pa.concat_arrays([o[1] for o in out])
                     )
-                    blobs = [pa.array([o[c] for o in out], pa.binary()) for c in range(5, 9)]
+                    blobs = [pa.array([o[c] for o in out], pa.binary()) for c in range(6, 10)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([o[0] for o in out], pa.int32()), docs, *lists, *blobs],
-                        ["part", "docs", "n_words", "first", "sizes", "pairs", "times", "seen", "unseen"],
+                        ["part", "docs", "n_words", "n_seen", "score", "sizes", "pairs", "times", "seen", "unseen"],
                     )
 
     return deal
@@ -103,16 +153,15 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the scores of each document's pairs, one part after the other."""
 
     def scored(rows: list) -> pa.RecordBatch:
-        docs, n_words, first, sizes = (pa.concat_arrays([r[c].values for r in rows]) for c in range(4))
+        docs, n_words, n_seen, score, sizes = (pa.concat_arrays([r[c].values for r in rows]) for c in range(5))
         pairs, times, seen, unseen = (
-            np.frombuffer(b"".join(r[c].as_py() for r in rows), t) for c, t in ((4, U), (5, "<u4"), (6, np.uint8), (7, np.uint8))
+            np.frombuffer(b"".join(r[c].as_py() for r in rows), t) for c, t in ((5, U), (6, "<u4"), (7, np.uint8), (8, np.uint8))
         )
         _, at = np.unique(pairs, return_inverse=True)
         elsewhere = np.bincount(at, times)[at] - times if len(at) else np.zeros(0)
-        score = np.where(elsewhere > 0, np.log(np.maximum(elsewhere, 1)) - seen * STEP, -(unseen * STEP)) * times
         owner = np.repeat(np.arange(len(docs)), np.asarray(sizes))
-        total = np.bincount(owner, score, len(docs)) + np.asarray(first)
-        found = np.bincount(owner, times * (elsewhere > 0), len(docs))
+        total = np.bincount(owner, _log_scores(elsewhere, seen, unseen) * times, len(docs)) + np.asarray(score)
+        found = np.bincount(owner, times * (elsewhere > 0), len(docs)) + np.asarray(n_seen)
         return pa.RecordBatch.from_arrays(
             [docs, n_words.cast(pa.int64()), pa.array(found.astype(np.int64)), pa.array(total)], ["doc_id", "n_words", "n_seen", "log_score"]
         )
@@ -124,26 +173,35 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield scored(rows)
                 rows = []
             part = p
-            rows.append([batch.column(c)[k] for c in range(1, 9)])
+            rows.append([batch.column(c)[k] for c in range(1, 10)])
     if rows:
         yield scored(rows)
 
 
-def score_ngrams(docs: DataFrame) -> DataFrame:
+def score_ngrams(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """How usual the words of each document are after their predecessors, judged by all other documents.
 
     Returns one row per doc_id: n_words (runs of characters other than ASCII white space, A-Z lower-cased),
     n_seen (word pairs that another document has too), log_score (the sum of the words' natural
     logarithms) and score (their mean; null without words). Rows that share a doc_id are scored as one document,
-    and so are rows without one. Pair counts are exact; single words are counted together with those of the same
+    and so are rows without one. The `common` most frequent pairs are not shuffled. Pair counts are exact; single words are counted together with those of the same
     20-bit hash, and each logarithm of such a count is rounded to a tenth.
     """
     ship_package(docs.sparkSession)
     n = partitions(docs)
-    table = docs.select("text").mapInArrow(_count_words, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    texts = docs.select("text")
+    survey = texts.mapInArrow(_survey(common), "is_pair boolean, key long, n long").groupBy("is_pair", "key")
+    survey = stored(survey.agg(F.sum("n").alias("n")), "word-counts")
+    # At most CLASSES word counts and `common` pairs come to the driver and go to every task.
+    table = survey.filter("not is_pair").toArrow()
     counts = np.zeros(CLASSES, np.int64)
-    counts[np.asarray(table["word"])] = np.asarray(table["n"])
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_deal(counts, 4 * n), PACKED)
+    counts[np.asarray(table["key"])] = np.asarray(table["n"])
+    often = survey.filter("is_pair").orderBy(F.desc("n"), "key").limit(common).toArrow()
+    pairs = np.sort(np.asarray(often["key"], dtype=np.int64).view(U))
+    table = texts.mapInArrow(_count_pairs(pairs), "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    times = np.zeros(len(pairs) + 1, np.int64)
+    times[np.asarray(table["at"], dtype=np.int64)] = np.asarray(table["n"])
+    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_deal(counts, pairs, times, 4 * n), PACKED)
     scores = packed.repartition(n, "part").sortWithinPartitions("part").mapInArrow(
         _score, "doc_id long, n_words long, n_seen long, log_score double"
     )

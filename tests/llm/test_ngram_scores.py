@@ -26,12 +26,13 @@ def by_counting(texts):
     return out
 
 
-def test_matches_counting(spark):
+@pytest.mark.parametrize("common", [1, 50, 4096])
+def test_matches_counting(spark, common):
     rng = random.Random(3)
     vocabulary = ["".join(rng.choices("abcdé", k=3)) for _ in range(40)]
     texts = [" ".join(rng.choices(vocabulary, k=rng.randint(0, 60))) for _ in range(80)] + [None, "", "one", "A a a a a"]
     rows = [(i, t, 1, 2) for i, t in enumerate(texts)]
-    got = {r.doc_id: r for r in score_ngrams(spark.createDataFrame(rows, "doc_id long, text string, part int, n_words int")).collect()}
+    got = {r.doc_id: r for r in score_ngrams(spark.createDataFrame(rows, "doc_id long, text string, part int, n_words int"), common).collect()}
     assert len(got) == len(texts)
     for i, (n, seen, log) in enumerate(by_counting(texts)):
         assert (got[i].n_words, got[i].n_seen) == (n, seen)
