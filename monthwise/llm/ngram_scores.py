@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.store import partitions, stored
-from monthwise.llm.text_hash import LOWER, Lane, U, slices, windows, words
+from monthwise.llm.text_hash import LOWER, Lane, U, mix, slices, windows, words
 from monthwise.session import ship_package
 
 WORD = Lane(51)
@@ -149,10 +150,22 @@ def _deal(counts: np.ndarray, common: np.ndarray, times_common: np.ndarray, part
     return deal
 
 
-def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the scores of each document's pairs, one part after the other."""
+SUMS = "n_words long, n_seen long, log_score double"
+REPLY = "home int, docs array<long>, n_words array<long>, n_seen array<long>, log_score array<double>"
 
-    def scored(rows: list) -> pa.RecordBatch:
+
+def _by_document(rows: list[tuple]) -> tuple[pa.Array, list[np.ndarray]]:
+    """The different documents of all rows, and their sums of the other three columns."""
+    docs = pc.dictionary_encode(pa.concat_arrays([r[0] for r in rows]), null_encoding="encode")
+    at, n = np.asarray(docs.indices), len(docs.dictionary)
+    sums = [np.bincount(at, np.concatenate([np.asarray(r[c]) for r in rows]), n) for c in (1, 2, 3)]
+    return docs.dictionary, [sums[0].astype(np.int64), sums[1].astype(np.int64), sums[2]]
+
+
+def _score(n: int):
+    """Score each document's pairs, one part after the other; one row for each of the `n` homes of documents."""
+
+    def scored(rows: list) -> tuple:
         docs, n_words, n_seen, score, sizes = (pa.concat_arrays([r[c].values for r in rows]) for c in range(5))
         pairs, times, seen, unseen = (
             np.frombuffer(b"".join(r[c].as_py() for r in rows), t) for c, t in ((5, U), (6, "<u4"), (7, np.uint8), (8, np.uint8))
@@ -162,20 +175,36 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner = np.repeat(np.arange(len(docs)), np.asarray(sizes))
         total = np.bincount(owner, _log_scores(elsewhere, seen, unseen) * times, len(docs)) + np.asarray(score)
         found = np.bincount(owner, times * (elsewhere > 0), len(docs)) + np.asarray(n_seen)
-        return pa.RecordBatch.from_arrays(
-            [docs, n_words.cast(pa.int64()), pa.array(found.astype(np.int64)), pa.array(total)], ["doc_id", "n_words", "n_seen", "log_score"]
-        )
+        return docs, n_words, found, total
 
-    part, rows = None, []
-    for batch in batches:
-        for k, p in enumerate(batch.column(0).to_pylist()):
-            if p != part and rows:
-                yield scored(rows)
-                rows = []
-            part = p
-            rows.append([batch.column(c)[k] for c in range(1, 10)])
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, rows, out = None, [], []
+        for batch in batches:
+            for k, p in enumerate(batch.column(0).to_pylist()):
+                if p != part and rows:
+                    out.append(scored(rows))
+                    rows = []
+                part = p
+                rows.append([batch.column(c)[k] for c in range(1, 10)])
+        if not rows:
+            return
+        docs, sums = _by_document([*out, scored(rows)])
+        home = (mix(np.asarray(docs.fill_null(0)).view(U)) % U(n)).astype(np.int32)
+        order = np.argsort(home, kind="stable")
+        homes, first = np.unique(home[order], return_index=True)
+        ends = pa.array(np.r_[first, len(order)].astype(np.int32))
+        lists = [pa.ListArray.from_arrays(ends, c.take(pa.array(order))) for c in (docs, *map(pa.array, sums))]
+        yield pa.RecordBatch.from_arrays([pa.array(homes), *lists], ["home", "docs", "n_words", "n_seen", "log_score"])
+
+    return score
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document, from the sums that all parts have for it."""
+    rows = [tuple(c.flatten() for c in batch.columns[1:]) for batch in batches if batch.num_rows]
     if rows:
-        yield scored(rows)
+        docs, sums = _by_document(rows)
+        yield pa.RecordBatch.from_arrays([docs, *map(pa.array, sums)], ["doc_id", "n_words", "n_seen", "log_score"])
 
 
 def score_ngrams(docs: DataFrame, common: int = COMMON) -> DataFrame:
@@ -202,8 +231,6 @@ def score_ngrams(docs: DataFrame, common: int = COMMON) -> DataFrame:
     times = np.zeros(len(pairs) + 1, np.int64)
     times[np.asarray(table["at"], dtype=np.int64)] = np.asarray(table["n"])
     packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_deal(counts, pairs, times, 4 * n), PACKED)
-    scores = packed.repartition(n, "part").sortWithinPartitions("part").mapInArrow(
-        _score, "doc_id long, n_words long, n_seen long, log_score double"
-    )
-    sums = scores.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_words", "n_seen", "log_score")))
+    replies = packed.repartitionById(n, F.col("part")).sortWithinPartitions("part").mapInArrow(_score(n), REPLY)
+    sums = replies.repartitionById(n, F.col("home")).mapInArrow(_add_up, f"doc_id long, {SUMS}")
     return sums.withColumn("score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
