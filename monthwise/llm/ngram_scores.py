@@ -25,7 +25,7 @@ WORD = Lane(51)
 CLASSES = 1 << 20  # words are counted by the last 20 bits of their hash, which bounds the table that tasks get
 BACKOFF = 0.4
 STEP = 0.1  # logarithms travel in tenths
-SLICE = 8 << 20
+SLICE = 4 << 20
 COMMON = 4096  # pairs that are scored without a shuffle; no other one makes up more than 2/4096 of all pairs
 
 
@@ -232,5 +232,5 @@ def score_ngrams(docs: DataFrame, common: int = COMMON) -> DataFrame:
     times[np.asarray(table["at"], dtype=np.int64)] = np.asarray(table["n"])
     packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_deal(counts, pairs, times, 4 * n), PACKED)
     replies = packed.repartitionById(n, F.col("part")).sortWithinPartitions("part").mapInArrow(_score(n), REPLY)
-    sums = replies.repartitionById(n, F.col("home")).mapInArrow(_add_up, f"doc_id long, {SUMS}")
+    sums = stored(replies.repartitionById(n, F.col("home")).mapInArrow(_add_up, f"doc_id long, {SUMS}"), "ngram-scores")
     return sums.withColumn("score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
