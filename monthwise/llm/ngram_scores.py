@@ -1,10 +1,12 @@
-"""Score documents by how usual their word pairs are in the rest of the corpus.
+"""Score documents by how usual their word sequences are in the rest of the corpus.
 
-Stupid backoff: a word scores the share of its predecessor's occurrences in which it follows; if no other
-document has the pair, it scores 0.4 times its own share of all words. Very common pairs are found first by
-Misra-Gries summaries, counted exactly, and scored where the texts are read. All other pairs are dealt out by hash,
-packed in arrays, so that each task holds the count table of its hashes and joins it to the pairs it was
-built from. The scores found are then summed per document.
+Stupid backoff: a word scores the share of the occurrences of the words before it in which it follows them. If
+no other document has the sequence, the first of its words is left out, at 0.4 times the score; a word
+left alone scores its share of all words.
+
+Documents are dealt into groups. Each group asks once for every different sequence that it has, so that no
+sequence is too frequent for one task. The hashes it asks for ascend and are cut into ranges, one for each counting
+task; the counts come back in the same order and need no keys.
 """
 
 from __future__ import annotations
@@ -13,224 +15,132 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.store import partitions, stored
-from monthwise.llm.text_hash import LOWER, Lane, U, mix, slices, windows, words
+from monthwise.llm.text_hash import LOWER, Lane, U, slices, windows, words
 from monthwise.session import ship_package
 
 WORD = Lane(51)
-CLASSES = 1 << 20  # words are counted by the last 20 bits of their hash, which bounds the table that tasks get
-BACKOFF = 0.4
-STEP = 0.1  # logarithms travel in tenths
-SLICE = 4 << 20
-COMMON = 4096  # pairs that are scored without a shuffle; no other one makes up more than 2/4096 of all pairs
-
-
-def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    data = LOWER[data]
-    start, end, owner = words(data, bounds)
-    return WORD.stretch(WORD.prefix(data), start, end), owner
-
-
-def _survey(common: int):
-    """Word counts by class, and a Misra-Gries summary of the word pairs."""
-
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CLASSES, np.int64)
-        held, often = np.zeros(0, U), np.zeros(0, np.int64)
-        for batch in batches:
-            for _, data, bounds in slices(batch.column(0)):
-                word, owner = _words(data, bounds)
-                counts += np.bincount((word % U(CLASSES)).astype(np.int64), minlength=CLASSES)
-                pairs, n = np.unique(windows(word, owner, 2)[0], return_counts=True)
-                held, at = np.unique(np.concatenate([held, pairs]), return_inverse=True)
-                often = np.bincount(at, np.concatenate([often, n]), len(held)).astype(np.int64)
-                if len(held) > common:
-                    often -= np.partition(often, -common - 1)[-common - 1]
-                    held, often = held[often > 0], often[often > 0]
-        at = np.flatnonzero(counts)
-        for is_pair, keys, n in ((False, at, counts[at]), (True, held.view(np.int64), often)):
-            for some in np.array_split(np.arange(len(keys)), len(keys) // 100_000 + 1):
-                columns = [pa.array(np.full(len(some), is_pair)), pa.array(keys[some]), pa.array(n[some])]
-                yield pa.RecordBatch.from_arrays(columns, ["is_pair", "key", "n"])
-
-    return survey
-
-
-def _count_pairs(common: np.ndarray):
-    """How often each of the given pairs, whose hashes ascend, occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(common) + 1, np.int64)
-        for batch in batches:
-            for _, data, bounds in slices(batch.column(0)):
-                counts += np.bincount(_find(common, windows(*_words(data, bounds), 2)[0]), minlength=len(counts))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(common))), pa.array(counts[:-1])], ["at", "n"])
-
-    return count
-
-
-def _find(common: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Place of each pair in `common`; the length of `common` for those that it lacks."""
-    at = np.searchsorted(common, pairs)
-    return np.where(np.append(common, U(0))[at] == pairs, at, len(common))
-
-
-def _log_scores(elsewhere: np.ndarray, seen: np.ndarray, unseen: np.ndarray) -> np.ndarray:
-    """Logarithm of each pair's score, by how often other documents have it."""
-    return np.where(elsewhere > 0, np.log(np.maximum(elsewhere, 1)) - seen * STEP, -(unseen * STEP))
-
-
-PACKED = (
-    "part int, docs array<long>, n_words array<int>, n_seen array<int>, score array<double>, sizes array<int>, "
-    "pairs binary, times binary, seen binary, unseen binary"
-)
-
-
-def _deal(counts: np.ndarray, common: np.ndarray, times_common: np.ndarray, parts: int):
-    """One row for each part of the hashes and slice of texts, with the pairs of each text that fall there.
-
-    First words and common pairs are scored here; the score goes to one of the text's parts.
-    """
-    total = max(int(counts.sum()), 1)
-    tenth = lambda x: np.clip(np.rint(x / STEP), 0, 255).astype(np.uint8)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0)
-            for row, data, bounds in slices(batch.column(1), SLICE):
-                n = len(bounds) - 1
-                word, owner = _words(data, bounds)
-                often = np.log(np.maximum(counts[(word % U(CLASSES)).astype(np.int64)], 1))
-                lengths = np.bincount(owner, minlength=n)
-                score = np.zeros(n)
-                new = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]][: len(owner)])
-                score[owner[new]] = often[new] - np.log(total)
-                pairs, at = windows(word, owner, 2)
-                part = (pairs % U(parts)).astype(np.int64)
-                order = np.lexsort((pairs, owner[at], part))
-                pairs, at, part = pairs[order], at[order], part[order]
-                text = owner[at]
-                new = np.flatnonzero(np.r_[True, (pairs[1:] != pairs[:-1]) | (text[1:] != text[:-1])][: len(pairs)])
-                times = np.diff(np.r_[new, len(pairs)]).astype("<u4")
-                pairs, at, part, text = pairs[new], at[new], part[new], text[new]
-                seen, unseen = tenth(often[at]), tenth(np.log(total / BACKOFF) - often[at + 1])
-                place = _find(common, pairs)
-                often_seen, rare = np.flatnonzero(place < len(common)), place == len(common)
-                elsewoften_seen = times_common[place[often_seen]] - times[often_seen]
-                score += np.bincount(text[often_seen], _log_scores(elsewoften_seen, seen[often_seen], unseen[often_seen]) * times[often_seen], n)
-                found = np.bincount(text[often_seen], times[often_seen] * (elsewoften_seen > 0), n).astype(np.int64)
-                pairs, part, text, times, seen, unseen = (x[rare] for x in (pairs, part, text, times, seen, unseen))
-                cuts = np.searchsorted(part, np.arange(parts + 1))
-                home = np.arange(n) % parts  # the part that also counts the text's words
-                out = []
-                for p in range(parts):
-                    some = slice(cuts[p], cuts[p + 1])
-                    docs = np.union1d(text[some], np.flatnonzero(home == p))
-                    if not len(docs):
-                        continue
-                    here = home[docs] == p
-                    sizes = np.bincount(np.searchsorted(docs, text[some]), minlength=len(docs))
-                    blobs = [x[some].tobytes() for x in (pairs, times, seen, unseen)]
-                    out.append((p, ids.take(pa.array(docs + row)), lengths[docs] * here, found[docs] * here, score[docs] * here, sizes, *blobs))
-                if out:
-                    lists = [pa.array([o[c] for o in out], pa.list_(t)) for c, t in ((2, pa.int32()), (3, pa.int32()), (4, pa.float64()), (5, pa.int32()))]
-                    docs = pa.ListArray.from_arrays(
-                        pa.array(np.cumsum([0, *(len(o[1]) for o in out)]).astype(np.int32)), pa.concat_arrays([o[1] for o in out])
-                    )
-                    blobs = [pa.array([o[c] for o in out], pa.binary()) for c in range(6, 10)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([o[0] for o in out], pa.int32()), docs, *lists, *blobs],
-                        ["part", "docs", "n_words", "n_seen", "score", "sizes", "pairs", "times", "seen", "unseen"],
-                    )
-
-    return deal
-
-
-SUMS = "n_words long, n_seen long, log_score double"
-REPLY = "home int, docs array<long>, n_words array<long>, n_seen array<long>, log_score array<double>"
-
-
-def _by_document(rows: list[tuple]) -> tuple[pa.Array, list[np.ndarray]]:
-    """The different documents of all rows, and their sums of the other three columns."""
-    docs = pc.dictionary_encode(pa.concat_arrays([r[0] for r in rows]), null_encoding="encode")
-    at, n = np.asarray(docs.indices), len(docs.dictionary)
-    sums = [np.bincount(at, np.concatenate([np.asarray(r[c]) for r in rows]), n) for c in (1, 2, 3)]
-    return docs.dictionary, [sums[0].astype(np.int64), sums[1].astype(np.int64), sums[2]]
-
-
-def _score(n: int):
-    """Score each document's pairs, one part after the other; one row for each of the `n` homes of documents."""
-
-    def scored(rows: list) -> tuple:
-        docs, n_words, n_seen, score, sizes = (pa.concat_arrays([r[c].values for r in rows]) for c in range(5))
-        pairs, times, seen, unseen = (
-            np.frombuffer(b"".join(r[c].as_py() for r in rows), t) for c, t in ((5, U), (6, "<u4"), (7, np.uint8), (8, np.uint8))
-        )
-        _, at = np.unique(pairs, return_inverse=True)
-        elsewhere = np.bincount(at, times)[at] - times if len(at) else np.zeros(0)
-        owner = np.repeat(np.arange(len(docs)), np.asarray(sizes))
-        total = np.bincount(owner, _log_scores(elsewhere, seen, unseen) * times, len(docs)) + np.asarray(score)
-        found = np.bincount(owner, times * (elsewhere > 0), len(docs)) + np.asarray(n_seen)
-        return docs, n_words, found, total
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, rows, out = None, [], []
-        for batch in batches:
-            for k, p in enumerate(batch.column(0).to_pylist()):
-                if p != part and rows:
-                    out.append(scored(rows))
-                    rows = []
-                part = p
-                rows.append([batch.column(c)[k] for c in range(1, 10)])
-        if not rows:
-            return
-        docs, sums = _by_document([*out, scored(rows)])
-        home = (mix(np.asarray(docs.fill_null(0)).view(U)) % U(n)).astype(np.int32)
-        order = np.argsort(home, kind="stable")
-        homes, first = np.unique(home[order], return_index=True)
-        ends = pa.array(np.r_[first, len(order)].astype(np.int32))
-        lists = [pa.ListArray.from_arrays(ends, c.take(pa.array(order))) for c in (docs, *map(pa.array, sums))]
-        yield pa.RecordBatch.from_arrays([pa.array(homes), *lists], ["home", "docs", "n_words", "n_seen", "log_score"])
+ORDER = 2  # words in the longest sequences
+BACKOFF = np.log(0.4)
+ALL = np.zeros(1, U)  # stands for any word, so that its count is that of all words
+
+ASKED = "part int, home int, n int, keys binary, times binary"
+COUNTED = "home int, part int, n int, counts binary"
+SUMS = "doc_id long, n_words long, n_seen long, log_score double"
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed after putting their first bytes together, then their second ones, and so on."""
+    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(blob: bytes, n: int) -> np.ndarray:
+    data = np.frombuffer(pa.decompress(blob, 8 * n, "zstd"), np.uint8)
+    return np.ascontiguousarray(data.reshape(8, n).T).view("<u8").ravel()
+
+
+def _sequences(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Text number of every word; for each length up to `order`, hashes of the sequences and number of their first word."""
+    hashes, owners = [np.zeros(0, U)], [np.zeros(0, np.int64)]
+    for row, data, bounds in slices(texts):
+        data = LOWER[data]
+        start, end, owner = words(data, bounds)
+        hashes.append(WORD.stretch(WORD.prefix(data), start, end))
+        owners.append(owner + row)
+    word, owner = np.concatenate(hashes), np.concatenate(owners)
+    return owner, [windows(word, owner, size) for size in range(1, order + 1)]
+
+
+def _ask(order: int, parts: int):
+    """One row for each range of hashes: the different sequences of a group of texts, and how often it has them."""
+    limits = np.array([(p << 64) // parts for p in range(parts)], U)
+
+    def ask(texts: pa.Table) -> pa.Table:
+        owner, sequences = _sequences(texts["text"], order)
+        keys, times = np.unique(np.concatenate([hashes for hashes, _ in sequences]), return_counts=True)
+        keys, times = np.concatenate([ALL, keys]), np.append(len(owner), times)
+        cuts = np.append(np.searchsorted(keys, limits), len(keys))
+        home, rows = texts["home"][0].as_py(), []
+        for p in np.flatnonzero(np.diff(cuts)).tolist():
+            some = slice(cuts[p], cuts[p + 1])
+            steps = np.diff(keys[some], prepend=U(0))
+            rows.append((p, home, len(steps), _packed(steps), _packed(times[some])))
+        kinds = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["part", "home", "n", "keys", "times"])
+
+    return ask
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer every row with the counts that its sequences have in all groups together."""
+    asked, keys, times = [], [], []
+    for batch in batches:
+        for part, home, n, steps, often in zip(*(c.to_pylist() for c in batch.columns)):
+            asked.append((home, part, n))
+            keys.append(np.cumsum(_unpacked(steps, n), dtype=U))
+            times.append(_unpacked(often, n))
+    if not asked:
+        return
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(at, np.concatenate(times)).astype(np.int64)
+    ends = np.cumsum([n for *_, n in asked])
+    for (home, part, n), end in zip(asked, ends):
+        columns = [pa.array([x], pa.int32()) for x in (home, part, n)]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array([_packed(counts[at[end - n : end]])], pa.binary())], ["home", "part", "n", "counts"])
+
+
+def _score(order: int):
+    """Score the texts of a group with the counts that it asked for."""
+
+    def score(texts: pa.Table, counted: pa.Table) -> pa.Table:
+        owner, sequences = _sequences(texts["text"], order)
+        keys, at = np.unique(np.concatenate([hashes for hashes, _ in sequences]), return_inverse=True)
+        answers = sorted(counted.select(["part", "n", "counts"]).to_pylist(), key=lambda row: row["part"])
+        counts = np.concatenate([np.zeros(0, U), *(_unpacked(row["counts"], row["n"]) for row in answers)]).astype(np.int64)
+        if len(counts) != len(keys) + 1:
+            raise ValueError("the documents changed while they were scored")
+        found = np.split(at, np.cumsum([len(hashes) for hashes, _ in sequences])[:-1])
+        total, counts = counts[0], counts[1:]
+
+        n = len(texts)
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        longest = np.minimum(place, order - 1)  # words before each one that can be looked at
+        before = counts[found[0]]  # how often the sequence that starts at each word occurs
+        log = np.log(before / max(total, 1)) + longest * BACKOFF
+        n_seen = np.zeros(n, np.int64)
+        for size in range(2, order + 1):
+            first, own = sequences[size - 1][1], found[size - 1]
+            _, same, times = np.unique(owner[first] * len(keys) + own, return_inverse=True, return_counts=True)
+            elsewhere = counts[own] - times[same]
+            seen = elsewhere > 0
+            last = first[seen] + size - 1
+            log[last] = np.log(elsewhere[seen] / before[first[seen]]) + (longest[last] - size + 1) * BACKOFF
+            before[first] = counts[own]
+            if size == 2:
+                n_seen = np.bincount(owner[last], minlength=n)
+        columns = [np.bincount(owner, minlength=n), n_seen, np.bincount(owner, log, n).astype(float)]
+        return pa.table([texts["doc_id"], *map(pa.array, columns)], ["doc_id", "n_words", "n_seen", "log_score"])
 
     return score
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each document, from the sums that all parts have for it."""
-    rows = [tuple(c.flatten() for c in batch.columns[1:]) for batch in batches if batch.num_rows]
-    if rows:
-        docs, sums = _by_document(rows)
-        yield pa.RecordBatch.from_arrays([docs, *map(pa.array, sums)], ["doc_id", "n_words", "n_seen", "log_score"])
-
-
-def score_ngrams(docs: DataFrame, common: int = COMMON) -> DataFrame:
-    """How usual the words of each document are after their predecessors, judged by all other documents.
+def score_ngrams(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """How usual the words of each document are after the words before them, judged by all other documents.
 
     Returns one row per doc_id: n_words (runs of characters other than ASCII white space, A-Z lower-cased),
     n_seen (word pairs that another document has too), log_score (the sum of the words' natural
     logarithms) and score (their mean; null without words). Rows that share a doc_id are scored as one document,
-    and so are rows without one. The `common` most frequent pairs are not shuffled. Pair counts are exact; single words are counted together with those of the same
-    20-bit hash, and each logarithm of such a count is rounded to a tenth.
+    and so are rows without one. Sequences of up to `order` words are counted, each by its own 64-bit hash.
     """
     ship_package(docs.sparkSession)
     n = partitions(docs)
-    texts = docs.select("text")
-    survey = texts.mapInArrow(_survey(common), "is_pair boolean, key long, n long").groupBy("is_pair", "key")
-    survey = stored(survey.agg(F.sum("n").alias("n")), "word-counts")
-    # At most CLASSES word counts and `common` pairs come to the driver and go to every task.
-    table = survey.filter("not is_pair").toArrow()
-    counts = np.zeros(CLASSES, np.int64)
-    counts[np.asarray(table["key"])] = np.asarray(table["n"])
-    often = survey.filter("is_pair").orderBy(F.desc("n"), "key").limit(common).toArrow()
-    pairs = np.sort(np.asarray(often["key"], dtype=np.int64).view(U))
-    table = texts.mapInArrow(_count_pairs(pairs), "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    times = np.zeros(len(pairs) + 1, np.int64)
-    times[np.asarray(table["at"], dtype=np.int64)] = np.asarray(table["n"])
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_deal(counts, pairs, times, 4 * n), PACKED)
-    replies = packed.repartitionById(n, F.col("part")).sortWithinPartitions("part").mapInArrow(_score(n), REPLY)
-    sums = stored(replies.repartitionById(n, F.col("home")).mapInArrow(_add_up, f"doc_id long, {SUMS}"), "ngram-scores")
-    return sums.withColumn("score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
+    home = F.pmod(F.xxhash64("doc_id", "text"), F.lit(4 * n)).cast("int")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", home.alias("home"))
+    asked = texts.groupBy("home").applyInArrow(_ask(order, n), ASKED)
+    counted = asked.repartitionById(n, F.col("part")).mapInArrow(_count, COUNTED)
+    scored = texts.groupBy("home").cogroup(counted.groupBy("home")).applyInArrow(_score(order), SUMS)
+    sums = scored.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_words", "n_seen", "log_score")))
+    return stored(sums, "ngram-scores").withColumn("score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

@@ -26,19 +26,29 @@ def by_counting(texts):
     return out
 
 
-@pytest.mark.parametrize("common", [1, 50, 4096])
-def test_matches_counting(spark, common):
-    rng = random.Random(3)
-    vocabulary = ["".join(rng.choices("abcdé", k=3)) for _ in range(40)]
-    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(0, 60))) for _ in range(80)] + [None, "", "one", "A a a a a"]
-    rows = [(i, t, 1, 2) for i, t in enumerate(texts)]
-    got = {r.doc_id: r for r in score_ngrams(spark.createDataFrame(rows, "doc_id long, text string, part int, n_words int"), common).collect()}
+def check(spark, texts):
+    rows = [(i, t, 1, 2, 3) for i, t in enumerate(texts)]
+    got = {r.doc_id: r for r in score_ngrams(spark.createDataFrame(rows, "doc_id long, text string, part int, n_words int, home int")).collect()}
     assert len(got) == len(texts)
     for i, (n, seen, log) in enumerate(by_counting(texts)):
         assert (got[i].n_words, got[i].n_seen) == (n, seen)
-        assert got[i].log_score == pytest.approx(log, abs=0.051 * max(n, 1))
+        assert got[i].log_score == pytest.approx(log, abs=1e-6)
         assert (got[i].score is None) == (n == 0)
 
 
+@pytest.mark.parametrize("letters", [1, 2, 3])
+def test_matches_counting(spark, letters):
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("abcdé", k=letters)) for _ in range(40)]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(0, 60))) for _ in range(80)] + [None, "", "one", "A a a a a"]
+    check(spark, texts)
+
+
+def test_many_different_words(spark):
+    """Each word has a count of its own, however many there are."""
+    rng = random.Random(4)
+    check(spark, [" ".join(f"w{rng.randrange(60_000)}" for _ in range(2000)) for _ in range(60)])
+
+
 def test_empty_table(spark):
     assert score_ngrams(spark.createDataFrame([], "doc_id long, text string")).collect() == []
