@@ -23,7 +23,7 @@ from monthwise.llm.text_hash import LOWER, Lane, U, slices, windows, words
 from monthwise.session import ship_package
 
 WORD = Lane(51)
-ORDER = 2  # words in the longest sequences
+ORDER = 3  # words in the longest sequences
 BACKOFF = np.log(0.4)
 ALL = np.zeros(1, U)  # stands for any word, so that its count is that of all words
 

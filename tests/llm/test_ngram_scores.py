@@ -12,16 +12,22 @@ from monthwise.llm.ngram_scores import score_ngrams
 def by_counting(texts):
     docs = [(t or "").lower().split() for t in texts]
     single = Counter(w for d in docs for w in d)
-    own = [Counter(zip(d, d[1:])) for d in docs]
-    pairs = sum(own, Counter())
+    own_pairs = [Counter(zip(d, d[1:])) for d in docs]
+    own_triples = [Counter(zip(d, d[1:], d[2:])) for d in docs]
+    pairs, triples = sum(own_pairs, Counter()), sum(own_triples, Counter())
     total = sum(single.values())
     out = []
-    for d, mine in zip(docs, own):
+    for d, mine, my_triples in zip(docs, own_pairs, own_triples):
         log, seen = math.log(single[d[0]] / total) if d else 0.0, 0
-        for a, b in zip(d, d[1:]):
+        for i, (a, b) in enumerate(zip(d, d[1:])):
             other = pairs[a, b] - mine[a, b]
             seen += other > 0
-            log += math.log(other / single[a] if other else 0.4 * single[b] / total)
+            score = other / single[a] if other else 0.4 * single[b] / total
+            if i:
+                triple = (d[i - 1], a, b)
+                longer = triples[triple] - my_triples[triple]
+                score = longer / pairs[triple[:2]] if longer else 0.4 * score
+            log += math.log(score)
         out.append((len(d), seen, log))
     return out
 
@@ -50,5 +56,13 @@ def test_many_different_words(spark):
     check(spark, [" ".join(f"w{rng.randrange(60_000)}" for _ in range(2000)) for _ in range(60)])
 
 
+def test_common_pairs_in_new_order(spark):
+    """Text strung together from common pairs is less usual than text whose longer sequences occur elsewhere."""
+    texts = ["a b c", "a b c", "x b d", "x b d", "a b d"]
+    rows = score_ngrams(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert score[4] < score[0] - 0.1
+
+
 def test_empty_table(spark):
     assert score_ngrams(spark.createDataFrame([], "doc_id long, text string")).collect() == []
