@@ -45,6 +45,7 @@ ORIGIN_COLUMNS = ["source", "site_code", "row_idx"]
 # The folder that holds a file names its facility.
 SITE_PATTERN = r"([^/]+)/[^/]*$"
 BATCH_ROWS = 20_000
+FIELD_CHARS = 2**31 - 1  # no field of a file that Spark hands over whole is longer
 
 
 def header_key(name: str) -> str:
@@ -76,15 +77,18 @@ def _decoder(rows_of, columns: list[str], error_row):
     def decode(batches):
         for pdf in batches:
             for f in pdf.itertuples(index=False):
-                delivery, rows = tuple(f[:4]), []
+                delivery, rows, content = tuple(f[:4]), [], bytes(f.content)
                 try:
-                    for row in rows_of(bytes(f.content)):
-                        rows.append(delivery + row)
-                        if len(rows) >= BATCH_ROWS:
-                            yield pd.DataFrame(rows, columns=columns)
-                            rows = []
+                    for _ in rows_of(content):  # to the end first, as a file that fails part of the way has no rows
+                        pass
                 except Exception as exc:
-                    rows.append(delivery + error_row(f"{type(exc).__name__}: {exc}"))
+                    yield pd.DataFrame([delivery + error_row(f"{type(exc).__name__}: {exc}")], columns=columns)
+                    continue
+                for row in rows_of(content):
+                    rows.append(delivery + row)
+                    if len(rows) >= BATCH_ROWS:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
                 yield pd.DataFrame(rows, columns=columns)
 
     return decode
@@ -94,6 +98,7 @@ def _csv_rows(sep: str):
     names = MATRIX_TEXT_COLUMNS + [f"file_{c}" for c in ORIGIN_COLUMNS]
 
     def rows_of(content: bytes):
+        csv.field_size_limit(FIELD_CHARS)
         lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), delimiter=sep, strict=True)
         header = [header_key(h) for h in next(lines, [])]
         if "service" not in header:

@@ -88,6 +88,15 @@ def test_unreadable_files_are_reported(spark, tmp_path):
     assert got["other_2023.csv"].site_code == "SITE-1" and "service" in got["other_2023.csv"].reason
 
 
+def test_file_that_fails_part_of_the_way_has_no_rows(spark, tmp_path):
+    # Made-up reports: one has a stray quote in its third line, one a very long label.
+    (tmp_path / "broken.csv").write_text('service,jan\nA,1\n"B"x,2\nC,3\n')
+    (tmp_path / "long.csv").write_text(f"service,jan\n{'L' * 200_000},1\nD,2\n")
+    rows = scan_matrix_csv(spark, str(tmp_path)).collect()
+    assert sorted(len(r.service) for r in rows) == [1, 200_000]
+    assert [r.source.rsplit("/", 1)[1] for r in rejected_files(spark, str(tmp_path)).collect()] == ["broken.csv"]
+
+
 def test_csv_of_any_width_with_quotes_and_line_breaks(spark, tmp_path):
     header = [f"extra{i}" for i in range(64)] + ["service", "JANVIER"]
     line = ["x"] * 64 + ['"Salle ""A"",\nsoins"', "7"]
