@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.llm.clustering import cluster_vectors
 from monthwise.llm.exact_dedup import exact_duplicates
+from monthwise.llm.fill_middle import fill_in_middle, restored
 from monthwise.llm.near_dedup import near_duplicates
 from monthwise.llm.ngram_scores import score_ngrams
 from monthwise.llm.packing import pack
 from monthwise.llm.quality_outliers import judge_quality
 from monthwise.llm.repeated_passages import remove_repeats
+from monthwise.llm.simhash import near_fingerprints
 from monthwise.llm.source_mix import mix_sources
 from monthwise.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from monthwise.llm.url_filter import judge_urls
@@ -91,3 +94,29 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(read_table(spark, folder, "documents"), path)
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of each document, and the group of those that differ in few bits."""
+    found = near_fingerprints(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for each vector, with a digest of that centroid and how tight its cluster is."""
+    assigned, centroids = cluster_vectors(read_table(spark, folder, "embeddings"))
+    total = centroids.agg(F.sum("inertia").alias("inertia"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    named = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), digest).join(F.broadcast(total))  # one row
+    return assigned.join(F.broadcast(named), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document was rearranged for fill-in-the-middle training, with digests of the result and of the text read back."""
+    made = fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
