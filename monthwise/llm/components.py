@@ -30,14 +30,11 @@ def components(links: DataFrame) -> DataFrame:
             )
         before = state
         both = now.frame.union(now.frame.select("b", "a"))
-        least = Stored(_least(both), "least")
-        large = both.filter("b > a").join(least.frame, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = both.filter("b > a").join(_least(both), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = Stored(large.filter("a != b").distinct(), "links")
         now.drop()
-        least.drop()
-        least = Stored(_least(large.frame), "least")
-        small = large.frame.join(least.frame, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        small = small.union(least.frame.select("a", F.col("least").alias("b")))
+        least = _least(large.frame)
+        small = large.frame.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        small = small.union(least.select("a", F.col("least").alias("b")))
         now = Stored(small.filter("a != b").distinct(), "links")
         large.drop()
-        least.drop()

@@ -77,16 +77,15 @@ def _sign(size: int):
 
 def _cells(frame: DataFrame) -> DataFrame:
     """Add `cell`: every row once for its own cell and each neighbouring one, in either half of the counts."""
+    steps = F.lit([0] + [sign * 4**k for k in range(16) for sign in (1, -1)])
+    pair = 0x55555555  # the lower of each two bits
+
     def around(shift: int) -> Column:
         raw = F.expr(f"shiftrightunsigned(print, {shift})").bitwiseAND(0xFFFFFFFF)
-        # Each two bits now hold how many of them were set.
-        half = raw.bitwiseAND(0x55555555) + F.shiftright(raw, 1).bitwiseAND(0x55555555)
-        cell = half * 2 + shift // 32
-        steps = [F.lit(0).cast("long")]
-        for k in range(16):
-            count, step = F.shiftright(half, 2 * k).bitwiseAND(3), 2 ** (2 * k + 1)
-            steps += [F.when(count < 2, F.lit(step)), F.when(count > 0, F.lit(-step))]
-        return F.transform(F.array_compact(F.array(*steps)), lambda s: cell + s)
+        half = raw.bitwiseAND(pair) + F.shiftright(raw, 1).bitwiseAND(pair)  # each two bits now hold how many of them were set
+        # A count of 2 with one more or of 0 with one less leaves both bits set, as no fingerprint has them.
+        valid = lambda c: c.bitwiseAND(F.shiftright(c, 1)).bitwiseAND(pair) == 0
+        return F.transform(F.filter(F.transform(steps, lambda s: half + s), valid), lambda c: c * 2 + shift // 32)
 
     return frame.select("*", F.explode(F.concat(around(0), around(32))).alias("cell"))
 
@@ -96,7 +95,7 @@ def _near(a: str, b: str) -> Column:
 
 
 def link_fingerprints(prints: DataFrame) -> DataFrame:
-    """(print, component) of every different `print` that reaches another one by steps of up to four bits."""
+    """Add `component` to different values of `print`: the smallest one that steps of up to four bits reach."""
     n = partitions(prints)
     cells = _cells(prints.select("print")).repartition(n, "cell")
     # Any member can stand for a cell. By a hash, they differ from cell to cell, so that a crowd soon hangs together.
@@ -115,8 +114,11 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     members = _cells(named).join(crowded, "cell").repartition(n, "cell")
     others = members.filter("component != main").select("cell", F.col("print").alias("other"), F.col("component").alias("a"))
     pairs = others.join(members.withColumnRenamed("component", "b"), "cell").filter((F.col("a") != F.col("b")) & _near("print", "other"))
-    both = placed.frame.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    return components(both.union(pairs.select(F.greatest("a", "b"), F.least("a", "b")).distinct()))
+    pairs = Stored(pairs.select("a", "b").distinct(), "simhash-open")
+    if pairs.frame.head(1):
+        merged = components(pairs.frame).select(F.col("id").alias("component"), F.col("component").alias("whole"))
+        named = named.join(merged, "component", "left").select("print", F.coalesce("whole", "component").alias("component"))
+    return named
 
 
 def near_fingerprints(docs: DataFrame, size: int = 4) -> DataFrame:
@@ -131,10 +133,7 @@ def near_fingerprints(docs: DataFrame, size: int = 4) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = Stored(texts.mapInArrow(_sign(size), "doc_id long, print long"), "simhash-prints").frame
     classes = Stored(signed.groupBy("print").agg(F.min("doc_id").alias("least")), "simhash-classes")
-    linked = link_fingerprints(classes.frame).withColumnRenamed("id", "print")
-    placed = classes.frame.join(linked, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    placed = Stored(placed, "simhash-placed").frame
-    classes.drop()
+    placed = Stored(link_fingerprints(classes.frame).join(classes.frame, "print"), "simhash-placed").frame
     smallest = placed.groupBy("component").agg(F.min("least").alias("component_id"))
     named = placed.join(smallest, "component").select("print", "component_id")
     return signed.join(named, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")

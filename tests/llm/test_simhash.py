@@ -56,13 +56,13 @@ def test_crowded_cells(spark):
         prints += [centre ^ sum(1 << b for b in rng.sample(range(24), rng.randint(0, spread))) for _ in range(250)]
     prints = sorted(set(prints + [0, 2**64 - 1, 15, 31]))
     signed = [p - (p >> 63 << 64) for p in prints]
-    got = {r.id: r.component for r in link_fingerprints(spark.createDataFrame([(p,) for p in signed], "print long")).collect()}
+    got = {r.print: r.component for r in link_fingerprints(spark.createDataFrame([(p,) for p in signed], "print long")).collect()}
     members = {}
     for p, g in zip(signed, groups(prints)):
         members.setdefault(g, []).append(p)
     assert len(members) > 4
     for group in members.values():
-        assert {got.get(p, p) for p in group} == {min(group)}
+        assert {got[p] for p in group} == {min(group)}
 
 
 def test_odd_tables(spark):
