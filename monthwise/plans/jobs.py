@@ -17,6 +17,8 @@ from monthwise.operators import efficiency as ef
 from monthwise.operators import explore as ex
 from monthwise.operators import facts as fx
 from monthwise.operators import forecast as fc
+from monthwise.operators import history as hs
+from monthwise.operators import national as nt
 from monthwise.operators import quality as qa
 from monthwise.operators import regional as rg
 from monthwise.operators import workbooks as wb
@@ -366,6 +368,36 @@ def workbook_monthly_facts(spark: SparkSession, folder: str) -> DataFrame:
     return wb.workbook_monthly_facts(_accepted(spark, folder))
 
 
+# Both formats --------------------------------------------------------------------------------
+
+
+def national_monthly_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly facts of all facilities over both report formats; stored, as every analysis of them reads the table repeatedly."""
+    workbooks = wb.workbook_monthly_facts(_accepted(spark, folder))
+    national = nt.national_monthly_facts(_facts(spark, folder), workbooks, _facilities(spark, folder))
+    return rp.stored_table(national, new_output_dir(spark, "national-facts"))
+
+
+def activity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which an indicator rose or fell unusually against the same month of earlier years."""
+    return nt.activity_alerts(national_monthly_facts(spark, folder))
+
+
+def district_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly reporting, workload and reach of every health district."""
+    return nt.district_scorecard(national_monthly_facts(spark, folder), _facilities(spark, folder))
+
+
+def staff_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which facilities of a district should hand how many consultant-months to which others."""
+    return nt.staff_transfer_plan(nt.staff_balance(national_monthly_facts(spark, folder)))
+
+
+def monthly_fact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every monthly figure as it was known over time."""
+    return hs.monthly_fact_history(_matrix(spark, folder))
+
+
 # Forecasting ---------------------------------------------------------------------------------
 
 _MODEL_COLUMNS = ["site_code", "service", "step", "date", "yhat", "lower", "upper", "status"]
