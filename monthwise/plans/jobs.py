@@ -511,6 +511,11 @@ def merge_monthly_facts_incremental(spark: SparkSession, folder: str) -> DataFra
     return inc.merge_monthly_facts_incremental(spark, _matrix(spark, folder), MERGE_CUTOFF, root)
 
 
+def fact_table_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep one stored fact table going over years of deliveries; what the merge of each year changed."""
+    return inc.merge_by_year_received(spark, _matrix(spark, folder), new_output_dir(spark, "fact-table"))
+
+
 def _matrix_stream(spark: SparkSession, folder: str) -> DataFrame:
     schema = _matrix(spark, folder).schema
     return rs.matrix_stream(spark, f"{folder.rstrip('/')}/report_matrix.parquet", schema)

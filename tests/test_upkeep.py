@@ -10,7 +10,7 @@ from compare import assert_same_rows
 from monthwise.operators.facts import build_monthly_facts
 from monthwise.operators.efficiency import monthly_efficiency
 from monthwise.operators.regional import regional_monthly_indicators
-from monthwise.plans.incremental import IncrementalFacts, merge_monthly_facts_incremental
+from monthwise.plans.incremental import IncrementalFacts, merge_by_year_received, merge_monthly_facts_incremental
 from monthwise.sources.tables import new_output_dir, read_table
 from monthwise.streaming.report_stream import ReportStream, matrix_stream
 from pyspark.sql import functions as F
@@ -53,6 +53,27 @@ def test_older_delivery_merged_late_does_not_win(spark, matrix):
     _same(table.facts(), build_monthly_facts(matrix))
 
 
+def test_reopened_table_goes_on(spark, matrix):
+    """Each batch finds only what is stored; the record adds up, and a batch merged again changes nothing."""
+    root = new_output_dir(spark, "test-commits")
+    record = merge_by_year_received(spark, matrix, root).orderBy("received_year").collect()
+    facts = 0
+    for r in record:
+        facts += r.added - r.removed
+        assert r.facts == facts
+        assert r.deliveries == matrix.where(F.year("received_at") == r.received_year).select("delivery_id").distinct().count()
+    assert [r.received_year for r in record] == sorted(r[0] for r in matrix.select(F.year("received_at")).distinct().collect())
+    table = IncrementalFacts(spark, root)
+    _same(table.facts(), build_monthly_facts(matrix))
+    assert record[-1].total == pytest.approx(table.facts().agg(F.sum("value")).first()[0])
+    last = record[-1].received_year
+    table.merge(matrix.where(F.year("received_at") == last), f"received-{last}")
+    assert table.commits().count() == len(record)
+    table.merge(matrix)  # all rows under no name: recorded, without any change
+    newest = table.commits().orderBy(F.desc("version")).first()
+    assert (newest.added, newest.changed, newest.removed, newest.facts) == (0, 0, 0, facts)
+
+
 def _chunks(spark, matrix, n_files: int, seed: int):
     """Write the matrix rows as shuffled parquet files, so deliveries arrive out of order and split."""
     folder = new_output_dir(spark, "test-stream-input")
