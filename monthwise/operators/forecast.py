@@ -66,20 +66,25 @@ def regularize_monthly(facts: DataFrame) -> DataFrame:
     )
 
 
-def forecast_features(facts: DataFrame) -> DataFrame:
-    """The six forest predictors of every observed month after the first two of its series."""
+def forecast_features(facts: DataFrame, causal: bool = False) -> DataFrame:
+    """The six forest predictors of every observed month after the first two of its series.
+
+    `ma3` is the mean of a month and the two before it, which suits steps of a forecast that feed on each other. With `causal` it is the
+    mean of the three months before, so that nothing about a month itself predicts it; the first three months then go.
+    """
     w = Window.partitionBy(*SERIES).orderBy("date")
     ang = 2 * F.pi() * F.month("date") / 12
+    mean_of, first = (w.rowsBetween(-3, -1), 3) if causal else (w.rowsBetween(-2, 0), 2)
     d = facts.select(*SERIES, "date", "value").select(
         *SERIES, "date",
         (F.row_number().over(w) - 1).cast("int").alias("trend"),
         F.sin(ang).alias("month_sin"), F.cos(ang).alias("month_cos"),
         F.lag("value", 1).over(w).alias("lag1"), F.lag("value", 2).over(w).alias("lag2"),
-        F.avg("value").over(w.rowsBetween(-2, 0)).alias("ma3"),
+        F.avg("value").over(mean_of).alias("ma3"),
         "value",
     )
-    return d.where(F.col("trend") >= 2).select(*SERIES, "date", "trend", "month_sin", "month_cos", "lag1", "lag2",
-                                               "ma3", "value")
+    return d.where(F.col("trend") >= first).select(*SERIES, "date", "trend", "month_sin", "month_cos", "lag1", "lag2",
+                                                   "ma3", "value")
 
 
 # --- model fits -----------------------------------------------------------------------------

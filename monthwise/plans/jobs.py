@@ -18,7 +18,9 @@ from monthwise.operators import explore as ex
 from monthwise.operators import facts as fx
 from monthwise.operators import forecast as fc
 from monthwise.operators import history as hs
+from monthwise.operators import model_choice as mc
 from monthwise.operators import national as nt
+from monthwise.operators import pooled_demand as pooled
 from monthwise.operators import quality as qa
 from monthwise.operators import regional as rg
 from monthwise.operators import workbooks as wb
@@ -492,6 +494,23 @@ def forecast_family_series(spark: SparkSession, folder: str) -> DataFrame:
     return fc.forecast_family_series(ex.family_monthly_series(_facts(spark, folder)))
 
 
+def best_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of all models over past half-years of every series, and the best model for each.
+
+    The six-month forecasts by the chosen models are stored beside the returned table, in `forecasts`.
+    """
+    out = new_output_dir(spark, "best-forecasts")
+    facts = rp.stored_facts(spark, _matrix(spark, folder), f"{out}/monthly")
+    accuracy = rp.stored_table(mc.model_accuracy(facts), f"{out}/accuracy")
+    rp.stored_table(mc.chosen_forecasts(facts, accuracy), f"{out}/forecasts")
+    return accuracy
+
+
+def pooled_demand_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-month forecasts of the latest year by one model trained over all facilities' earlier years."""
+    return pooled.pooled_demand(rp.stored_facts(spark, _matrix(spark, folder), new_output_dir(spark, "pooled-monthly")))
+
+
 def facility_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Years reported, total consultations and deliveries of every registered facility, both routes."""
     facts = _facts(spark, folder).unionByName(wb.workbook_monthly_facts(_accepted(spark, folder)))
