@@ -287,9 +287,9 @@ def ingest_workbook_reports(cells: DataFrame, uploads: DataFrame, work_dir: str
     return accepted_rows(WorkbookLayout(cells, uploads, work_dir))
 
 
-def accepted_rows(layout: WorkbookLayout) -> DataFrame:
-    """The converted rows of the files that are accepted."""
-    rows = converted_rows(layout)
+def accepted_rows(layout: WorkbookLayout, default_year: int | None = None) -> DataFrame:
+    """The converted rows of the files that are accepted; files whose name has no year count for `default_year`, if given."""
+    rows = converted_rows(layout).withColumn("year", F.coalesce("year", F.lit(default_year).cast("int")))
     ok = key_service_coverage(rows, layout.labels).where("valid").select("source").distinct()
     return rows.join(ok, "source", "left_semi").where(F.col("year").isNotNull())
 

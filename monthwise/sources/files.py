@@ -7,12 +7,16 @@
 - `scan_workbooks`: the non-blank cells of the first sheet of `.xlsx` files,
   decoded on executors, sheet rows one by one.
 - `rejected_files`: the files of a folder that could not be read, and why.
+- `ReportFiles`: all three for one folder, each file decoded once.
 - `write_clean_csv`: the converted matrix as CSV with a header, one folder per
   report year.
 
 Both readers name the delivery of each file: `source` (its path), `delivery_id`
 (from path and modification time), `received_at` (modification time) and
 `site_code` (from its path), so their rows go straight into the fact builds.
+
+Rows are stored in the session's shared folder while files are decoded. A file that fails part of the way has left rows there by
+then; they are recognised by its error and never returned.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ import posixpath
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from functools import cached_property
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +35,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.constants import MATRIX_FULL_COLUMNS, MATRIX_SHORT_COLUMNS
 from monthwise.functions.expressions import year_from_source
+from monthwise.sources.tables import new_output_dir
 
 # Accented letters of French headers and their plain forms, for column names.
 ACCENTED = "àâäáãéèêëíìîïóòôöõúùûüçñÀÂÄÁÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÇÑ"
@@ -72,28 +78,38 @@ def _files(spark: SparkSession, path: str, glob: str, site_pattern: str) -> Data
 
 
 def _decoder(rows_of, columns: list[str], error_row):
-    """A mapInPandas function: the rows of each file, in batches, or one error row for a file that cannot be read."""
+    """A mapInPandas function: the rows of each file, in batches; an error row follows where a file cannot be read on."""
 
     def decode(batches):
         for pdf in batches:
             for f in pdf.itertuples(index=False):
-                delivery, rows, content = tuple(f[:4]), [], bytes(f.content)
+                delivery, rows = tuple(f[:4]), []
                 try:
-                    for _ in rows_of(content):  # to the end first, as a file that fails part of the way has no rows
-                        pass
+                    for row in rows_of(bytes(f.content)):
+                        rows.append(delivery + row)
+                        if len(rows) >= BATCH_ROWS:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows = []
                 except Exception as exc:
-                    yield pd.DataFrame([delivery + error_row(f"{type(exc).__name__}: {exc}")], columns=columns)
-                    continue
-                for row in rows_of(content):
-                    rows.append(delivery + row)
-                    if len(rows) >= BATCH_ROWS:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows = []
+                    rows = [delivery + error_row(f"{type(exc).__name__}: {exc}")]
                 yield pd.DataFrame(rows, columns=columns)
 
     return decode
 
 
+def _decoded(files: DataFrame, decode, schema: str, name: str) -> DataFrame:
+    """Decode every file once and keep the rows, as good files are told from bad ones only afterwards."""
+    spark = files.sparkSession
+    path = new_output_dir(spark, name)
+    files.mapInPandas(decode, schema).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _sound(rows: DataFrame, failed: str) -> DataFrame:
+    """The rows of files without an error."""
+    return rows.join(rows.where(failed).select("source").distinct(), "source", "left_anti")
+
+
 def _csv_rows(sep: str):
     names = MATRIX_TEXT_COLUMNS + [f"file_{c}" for c in ORIGIN_COLUMNS]
 
@@ -116,7 +132,7 @@ def _read_csv(spark: SparkSession, path: str, sep: str, glob: str, site_pattern:
     schema = DELIVERY_SCHEMA + ", row_idx bigint, error string, " + ", ".join(f"{n} string" for n in names)
     columns = [c.split()[0] for c in schema.split(", ")]
     decode = _decoder(_csv_rows(sep), columns, lambda why: (-1, why, *(None for _ in names)))
-    return _files(spark, path, glob, site_pattern).mapInPandas(decode, schema)
+    return _decoded(_files(spark, path, glob, site_pattern), decode, schema, "matrix-files")
 
 
 def scan_matrix_csv(
@@ -131,7 +147,11 @@ def scan_matrix_csv(
     finds the facility in the path. A converted file's own source, site_code and row_idx columns
     take precedence. Files that cannot be read are left to `rejected_files`.
     """
-    rows = _read_csv(spark, path, sep, glob, site_pattern).where("error is null")
+    return _matrix_rows(_read_csv(spark, path, sep, glob, site_pattern), default_year)
+
+
+def _matrix_rows(decoded: DataFrame, default_year: int | None) -> DataFrame:
+    rows = _sound(decoded, "error is not null")
     part_year = F.regexp_extract("source", r"/year=([0-9]{4})/", 1)
     year = F.coalesce(F.when(part_year != "", part_year.cast("int")), year_from_source("source"), F.lit(default_year))
     # Lines of one converted report may lie in several files; they are one delivery.
@@ -237,12 +257,12 @@ def _workbook_rows(content: bytes):
 def _read_workbooks(spark: SparkSession, path: str, glob: str, site_pattern: str) -> DataFrame:
     columns = [c.split()[0] for c in CELL_SCHEMA.split(", ")]
     decode = _decoder(_workbook_rows, columns, lambda why: (-1, -1, -1, why, "error"))
-    return _files(spark, path, glob, site_pattern).mapInPandas(decode, CELL_SCHEMA)
+    return _decoded(_files(spark, path, glob, site_pattern), decode, CELL_SCHEMA, "workbook-files")
 
 
 def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx", site_pattern: str = SITE_PATTERN) -> DataFrame:
     """Cells of every workbook under `path`, with their delivery; unreadable files are left to `rejected_files`."""
-    return _read_workbooks(spark, path, glob, site_pattern).where("kind != 'error'")
+    return _sound(_read_workbooks(spark, path, glob, site_pattern), "kind = 'error'")
 
 
 def workbook_notices(cells: DataFrame) -> DataFrame:
@@ -250,9 +270,39 @@ def workbook_notices(cells: DataFrame) -> DataFrame:
     return cells.select("source", "delivery_id", "received_at", "site_code", F.lit("xlsx").alias("file_format")).distinct()
 
 
-def rejected_files(spark: SparkSession, path: str, sep: str = ",", site_pattern: str = SITE_PATTERN) -> DataFrame:
-    """(source, site_code, delivery_id, reason) of the CSV files and workbooks under `path` that cannot be read."""
-    lines = _read_csv(spark, path, sep, "*.csv", site_pattern).where("error is not null")
-    cells = _read_workbooks(spark, path, "*.xlsx", site_pattern).where("kind = 'error'")
+def _rejected(lines: DataFrame, cells: DataFrame) -> DataFrame:
     keep = ["source", "site_code", "delivery_id"]
+    lines, cells = lines.where("error is not null"), cells.where("kind = 'error'")
     return lines.select(*keep, F.col("error").alias("reason")).union(cells.select(*keep, F.col("text").alias("reason")))
+
+
+def rejected_files(spark: SparkSession, path: str, sep: str = ",", site_pattern: str = SITE_PATTERN) -> DataFrame:
+    """(source, site_code, delivery_id, reason) of the CSV files and workbooks under `path` that cannot be read."""
+    return ReportFiles(spark, path, sep, site_pattern).rejected()
+
+
+class ReportFiles:
+    """The CSV files and workbooks below a folder, each decoded once, when something first asks for its kind."""
+
+    def __init__(self, spark: SparkSession, path: str, sep: str = ",", site_pattern: str = SITE_PATTERN):
+        self.spark, self.path, self.sep, self.site_pattern = spark, path, sep, site_pattern
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return _read_csv(self.spark, self.path, self.sep, "*.csv", self.site_pattern)
+
+    @cached_property
+    def _cells(self) -> DataFrame:
+        return _read_workbooks(self.spark, self.path, "*.xlsx", self.site_pattern)
+
+    def matrix(self, default_year: int | None = None) -> DataFrame:
+        """What `scan_matrix_csv` returns."""
+        return _matrix_rows(self._lines, default_year)
+
+    def cells(self) -> DataFrame:
+        """What `scan_workbooks` returns."""
+        return _sound(self._cells, "kind = 'error'")
+
+    def rejected(self) -> DataFrame:
+        """What `rejected_files` returns."""
+        return _rejected(self._lines, self._cells)
