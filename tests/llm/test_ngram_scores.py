@@ -11,22 +11,23 @@ from monthwise.llm.ngram_scores import score_ngrams
 
 def by_counting(texts):
     docs = [(t or "").lower().split() for t in texts]
-    single = Counter(w for d in docs for w in d)
-    own_pairs = [Counter(zip(d, d[1:])) for d in docs]
-    own_triples = [Counter(zip(d, d[1:], d[2:])) for d in docs]
-    pairs, triples = sum(own_pairs, Counter()), sum(own_triples, Counter())
-    total = sum(single.values())
+    runs = lambda d, n: Counter(zip(*(d[k:] for k in range(n))))
+    own = [[None, *(runs(d, n) for n in (1, 2, 3))] for d in docs]
+    everywhere = [None, *(sum((o[n] for o in own), Counter()) for n in (1, 2, 3))]
+    total = sum(everywhere[1].values())
     out = []
-    for d, mine, my_triples in zip(docs, own_pairs, own_triples):
-        log, seen = math.log(single[d[0]] / total) if d else 0.0, 0
-        for i, (a, b) in enumerate(zip(d, d[1:])):
-            other = pairs[a, b] - mine[a, b]
-            seen += other > 0
-            score = other / single[a] if other else 0.4 * single[b] / total
+    for d, mine in zip(docs, own):
+        other = lambda *words: everywhere[len(words)][words] - mine[len(words)][words]
+        log = seen = 0
+        for i, word in enumerate(d):
+            score = everywhere[1][word,] / total
             if i:
-                triple = (d[i - 1], a, b)
-                longer = triples[triple] - my_triples[triple]
-                score = longer / pairs[triple[:2]] if longer else 0.4 * score
+                pair = other(d[i - 1], word)
+                seen += pair > 0
+                score = pair / other(d[i - 1]) if pair else 0.4 * score
+            if i > 1:
+                triple = other(d[i - 2], d[i - 1], word)
+                score = triple / other(d[i - 2], d[i - 1]) if triple else 0.4 * score
             log += math.log(score)
         out.append((len(d), seen, log))
     return out
