@@ -272,17 +272,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Returns one row per row of `docs`: doc_id, n_bytes, kept (the bytes that stay, joined; they
     may break a character) and removed (the maximal ranges taken out, as byte offsets).
     Strings are judged on the input, so no copy of a repeated passage stays. A null text is
-    empty; texts under 200 bytes stay whole. A repeated row is a repetition of its text. Rows
-    that share a doc_id but not a text share their ranges, cut at the end of the text.
+    empty; texts under 200 bytes stay whole. A repeated row is a repetition of its text. Rows may lack a doc_id or share one.
     """
+    # Tells rows apart; rows with the same text and doc_id have the same ranges.
+    key = F.xxhash64("doc_id", "text")
     spans = (
-        repeated_spans(docs)
-        .groupBy(F.col("doc_id").alias("id"))
+        repeated_spans(docs.select(key.alias("doc_id"), "text"))
+        .groupBy(F.col("doc_id").alias("key"))
         .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )
     return (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-        .join(spans, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), key.alias("key"))
+        .join(spans, "key", "left")
         .select("doc_id", "text", "spans")
         .mapInArrow(
             _cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"

@@ -58,3 +58,12 @@ def test_odd_tables(spark):
     check(spark, [None, None])
     check(spark, ["x" * 200])
     check(spark, ["x" * 201])
+
+
+def test_rows_that_share_an_id(spark):
+    rng = random.Random(3)
+    passages = ["".join(rng.choices("abcdefgh ", k=300)) for _ in range(4)]
+    texts = [passages[0] + passages[1], passages[2] + passages[3], passages[1] + "!", passages[2]]
+    rows = [(1, texts[0], "x", "y"), (1, texts[1], "x", "y"), (None, texts[2], "x", "y"), (None, texts[3], "x", "y")]
+    got = sorted(bytes(r.kept).decode() for r in remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == sorted(t.decode() for t in by_counting([t.encode() for t in texts]))
