@@ -93,8 +93,9 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     )
 
 
-def _copies() -> Column:
-    return F.col("whole") + (_place() < F.col("until")).cast("long")
+def _copies(most: float) -> Column:
+    """How often to take a document; those without words could else exceed the limit, as they do not count towards it."""
+    return F.least(F.col("whole") + (_place() < F.col("until")).cast("long"), F.lit(int(most)).cast("long"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -110,7 +111,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), _size().alias("size"))
     return (
         rows.join(plan, F.col("source").eqNullSafe(F.col("name")))
-        .withColumn("copies", _copies())
+        .withColumn("copies", _copies(most))
         .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
@@ -118,6 +119,6 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The rows of `docs`, each as often as `mix_sources` takes it."""
     plan = mix_plan(docs, weights, share, most).select("name", "whole", "until")
-    rows = docs.join(plan, F.col("source").cast("string").eqNullSafe(F.col("name"))).withColumn("copies", _copies())
-    rows = rows.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return rows.select(*docs.columns)
+    rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.struct(*docs.columns).alias("row"))
+    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("name"))).withColumn("copies", _copies(most)).filter("copies > 0")
+    return rows.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")

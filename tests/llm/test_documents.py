@@ -87,6 +87,16 @@ def test_source_mix(spark):
     assert [r.taken for r in mix_sources(table(spark, [None])).collect()] == [0]
 
 
+def test_source_mix_with_clashing_columns(spark):
+    """Columns named like those of the plan stay, and texts without words are not taken more often than others."""
+    rows = [(i, "one two", "a", 7, i) for i in range(20)] + [(i, "", "a", 7, i) for i in range(20, 90)]
+    rows += [(i, "word " * 30, "b", 7, i) for i in range(90, 120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, name int, copies int")
+    got = take_mix(docs).collect()
+    assert all(tuple(r) == rows[r.doc_id] for r in got) and max(Counter(r.doc_id for r in got).values()) <= 2
+    assert max(r.copies for r in mix_sources(docs).collect()) == 2
+
+
 def test_quality(spark):
     texts = some_texts(300)
     junk = [re.sub(" ", "#*$%& ", texts[0]), re.sub(" ", "|| ", texts[1])]
