@@ -59,13 +59,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     bloom = _filter_table(listed.select(key("host", "path").alias("key")), blocks)
     # Only as many lengths as there are different ones among the rules' paths.
     lengths = [r[0] for r in listed.select(F.length("path")).distinct().collect()] or [0]
+    # The same for the numbers of labels in their hosts.
+    depths = [r[0] for r in listed.select(F.size(F.split("host", r"\."))).distinct().collect()] or [1]
 
     host, path = split_url(F.col("url"))
-    judged = pages.withColumns({"host": host, "path": path})
-    labels = F.split("host", r"\.")
-    parents = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), ".")
-    )
+    judged = pages.select(F.struct(*pages.columns).alias("page"), host.alias("host"), path.alias("path"))
+    labels = F.length("host") - F.length(F.replace("host", F.lit("."), F.lit(""))) + 1
+    parents = F.array_compact(F.array(*(F.when(labels >= d, F.substring_index("host", ".", -d)) for d in sorted(depths))))
     starts = F.filter(F.array(*map(F.lit, sorted(lengths))), lambda k: k <= F.length("path"))
     pairs = F.flatten(
         F.transform(
@@ -91,9 +91,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .groupBy("url_host", "url_path")
         .agg(F.max(F.struct(F.length(rule).alias("n"), rule.alias("rule"), "listed_verdict")).alias("best"))
     )
-    return (
-        judged.drop("rule", "verdict")
-        .join(found, (F.col("host") == F.col("url_host")) & (F.col("path") == F.col("url_path")), "left")
-        .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.listed_verdict", F.lit(default))})
-        .drop("url_host", "url_path", "best")
+    kept = [F.col("page")[c].alias(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    return judged.join(found, (F.col("host") == F.col("url_host")) & (F.col("path") == F.col("url_path")), "left").select(
+        *kept, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.listed_verdict", F.lit(default)).alias("verdict")
     )

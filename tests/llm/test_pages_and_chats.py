@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 from monthwise.llm.chat_format import chat_digests, final_messages, loss_text, read_back, render
 from monthwise.llm.url_filter import judge_urls
@@ -32,6 +33,16 @@ def test_url_rules(spark):
     assert judge_urls(pages.limit(0), rules).collect() == []
 
 
+def test_long_host_and_clashing_columns(spark):
+    urls = [f"http://{'a.' * 20_000}net/en/", "http://x.a.net/en/"]
+    pages = spark.createDataFrame([(u, "x", 1, "y") for u in urls], "url string, best string, filter int, url_host string")
+    start = time.monotonic()
+    got = judge_urls(pages, spark.createDataFrame(RULES, "host string, path string, verdict string"))
+    assert got.columns == ["url", "best", "filter", "url_host", "host", "path", "rule", "verdict"]
+    assert {(r.url, r.best, r.rule, r.verdict) for r in got.collect()} == {(u, "x", "a.net/en/", "allow") for u in urls}
+    assert time.monotonic() - start < 30
+
+
 def test_events_fold_into_messages(spark):
     events = [  # a made-up conversation
         (1, 1, 1, "user", "delta", "Hel"),
