@@ -381,3 +381,16 @@ def forecast_family_series(series: DataFrame, h: int = DEFAULT_HORIZON, min_hist
     key = ["site_code", "family"]
     v = spread_series(series.select(*key, "date", "value"), key, min_history=min_history)
     return v.groupBy(*key).applyInPandas(lambda pdf: _family_fit(pdf, h), FAMILY_SCHEMA)
+
+
+def family_horizons(series: DataFrame, horizons=range(1, 13)) -> DataFrame:
+    """Forecasts of each service family for several horizons, with the width of their interval; each series is fitted once."""
+    horizons = sorted(set(horizons))
+    steps = Window.partitionBy("site_code", "family").orderBy("date")
+    ahead = forecast_family_series(series, horizons[-1]).where("kind = 'forecast'").withColumn("step", F.row_number().over(steps))
+    reached = F.filter(F.lit(horizons), lambda h: h >= F.col("step"))
+    date = F.when(F.col("status") == "ok", F.col("date"))
+    return ahead.select(
+        "site_code", "family", F.explode(reached).alias("horizon"), "step", date.alias("date"), "yhat", "lower", "upper",
+        (F.col("upper") - F.col("lower")).alias("width"), "status",
+    )

@@ -494,6 +494,11 @@ def forecast_family_series(spark: SparkSession, folder: str) -> DataFrame:
     return fc.forecast_family_series(ex.family_monthly_series(_facts(spark, folder)))
 
 
+def forecast_family_series_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast of each service family for every horizon from 1 to 12 months."""
+    return fc.family_horizons(ex.family_monthly_series(_facts(spark, folder)))
+
+
 def best_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of all models over past half-years of every series, and the best model for each.
 

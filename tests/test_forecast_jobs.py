@@ -90,3 +90,16 @@ def test_family_forecast_rows(spark, sf_dir):
     ok = fam[fam.status == "ok"]
     assert len(ok) > 0 and (ok.lower <= ok.yhat + 1e-9).all() and (ok.yhat <= ok.upper + 1e-9).all()
     assert (fam[fam.kind == "forecast"].groupby(["site_code", "family"]).size() == 6).all()
+
+
+def test_horizons_share_one_fit(spark, sf_dir):
+    got = jobs.forecast_family_series_horizon(spark, sf_dir).toPandas()
+    assert len(got) > 0 and (got["step"] <= got["horizon"]).all() and set(got["horizon"]) == set(range(1, 13))
+    ok = got[got["status"] == "ok"]
+    assert (ok["lower"] <= ok["yhat"]).all() and (ok["yhat"] <= ok["upper"]).all()
+    key = ["site_code", "family", "date"]
+    assert (ok.groupby(key)["yhat"].nunique() == 1).all()
+    dashboard = jobs.forecast_family_series(spark, sf_dir).where("kind = 'forecast' and status = 'ok'").toPandas()
+    both = ok[ok["horizon"] == 6].merge(dashboard, on=key, suffixes=("", "_dashboard"))
+    assert len(both) == len(dashboard) == (ok["horizon"] == 6).sum()
+    assert ((both["yhat"] - both["yhat_dashboard"]).abs() <= 1e-6 * both["yhat"].abs()).all()
