@@ -97,7 +97,8 @@ def _near(a: str, b: str) -> Column:
 def link_fingerprints(prints: DataFrame) -> DataFrame:
     """Add `component` to different values of `print`: the smallest one that steps of up to four bits reach."""
     n = partitions(prints)
-    cells = _cells(prints.select("print")).repartition(n, "cell")
+    prints = prints.select("print").repartition(n, "print")  # a few bytes become fifty rows
+    cells = _cells(prints).repartition(n, "cell")
     # Any member can stand for a cell. By a hash, they differ from cell to cell, so that a crowd soon hangs together.
     one = F.min_by("print", F.xxhash64("print", "cell")).alias("one")
     met = Stored(cells.groupBy("cell").agg(one, F.count("*").alias("n")).filter("n > 1"), "simhash-cells")
@@ -107,7 +108,7 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     links.drop()
 
     # A cell of two is settled. In larger ones, members of another component than that of `one` are open.
-    named = prints.select("print").join(placed.frame.withColumnRenamed("id", "print"), "print", "left")
+    named = prints.join(placed.frame.withColumnRenamed("id", "print"), "print", "left")
     named = named.withColumn("component", F.coalesce("component", "print"))
     crowded = met.frame.filter("n > 2").select("cell", F.col("one").alias("print"))
     crowded = crowded.join(named, "print").select("cell", F.col("component").alias("main"))
