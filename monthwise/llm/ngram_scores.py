@@ -158,7 +158,7 @@ def score_ngrams(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     n = partitions(docs)
-    home = F.pmod(F.xxhash64("doc_id", "text"), F.lit(4 * n)).cast("int")
+    home = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n + n // 2)).cast("int")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", home.alias("home"))
     groups = texts.groupBy("home")
     first = _ask(order, n, 0)
