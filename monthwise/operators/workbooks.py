@@ -225,11 +225,11 @@ class WorkbookLayout:
         return self._keep("targets", lambda: conform_columns(self.names))
 
 
-def converted_rows(layout: WorkbookLayout) -> DataFrame:
+def converted_rows(layout: WorkbookLayout, absent: float | None = 0.0) -> DataFrame:
     """Indicator rows of every readable workbook whose label column was found, before validation.
 
     Columns: source, delivery_id, site_code, year, row_idx, service, the 19
-    standard columns (absent or unparsable cells read 0.0) and `present`, the
+    standard columns (absent or unparsable cells read `absent`) and `present`, the
     standard columns the sheet has.
     """
     cur, headers, targets = layout.cells, layout.headers, layout.targets
@@ -255,7 +255,7 @@ def converted_rows(layout: WorkbookLayout) -> DataFrame:
     rows = labels.join(wide, ["source", "row_idx"], "left")
     out = rows.select(
         "source", "delivery_id", "site_code", year_from_source("source").alias("year"), "row_idx", "service",
-        *[F.coalesce(F.col(f"_v{i}"), F.lit(0.0)).alias(t) for i, t in enumerate(WORKBOOK_COLUMNS)],
+        *[F.coalesce(F.col(f"_v{i}"), F.lit(absent).cast("double")).alias(t) for i, t in enumerate(WORKBOOK_COLUMNS)],
     )
     return out.join(present, "source", "left").withColumn("present", F.coalesce("present", F.array().cast("array<string>")))
 
@@ -287,9 +287,9 @@ def ingest_workbook_reports(cells: DataFrame, uploads: DataFrame, work_dir: str
     return accepted_rows(WorkbookLayout(cells, uploads, work_dir))
 
 
-def accepted_rows(layout: WorkbookLayout, default_year: int | None = None) -> DataFrame:
+def accepted_rows(layout: WorkbookLayout, default_year: int | None = None, absent: float | None = 0.0) -> DataFrame:
     """The converted rows of the files that are accepted; files whose name has no year count for `default_year`, if given."""
-    rows = converted_rows(layout).withColumn("year", F.coalesce("year", F.lit(default_year).cast("int")))
+    rows = converted_rows(layout, absent).withColumn("year", F.coalesce("year", F.lit(default_year).cast("int")))
     ok = key_service_coverage(rows, layout.labels).where("valid").select("source").distinct()
     return rows.join(ok, "source", "left_semi").where(F.col("year").isNotNull())
 

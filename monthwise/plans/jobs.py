@@ -23,6 +23,7 @@ from monthwise.operators import national as nt
 from monthwise.operators import pooled_demand as pooled
 from monthwise.operators import quality as qa
 from monthwise.operators import regional as rg
+from monthwise.operators import repaired as rd
 from monthwise.operators import workbooks as wb
 from monthwise.plans import incremental as inc
 from monthwise.plans import reports as rp
@@ -395,6 +396,29 @@ def staff_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
     return nt.staff_transfer_plan(nt.staff_balance(national_monthly_facts(spark, folder)))
 
 
+def repaired_monthly_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly facts with months recovered from quarter totals, and unknown months kept apart from zeros; stored like the national ones."""
+    accepted = _from_layout(spark, folder, "workbook-lines", lambda layout: wb.accepted_rows(layout, absent=None))
+    repaired = rd.repaired_monthly_facts(rd.report_lines(_matrix(spark, folder), accepted))
+    return rp.stored_table(repaired, new_output_dir(spark, "repaired-facts"))
+
+
+def care_interruptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a facility stopped giving a service, and whether care resumed."""
+    return rd.care_interruptions(repaired_monthly_facts(spark, folder))
+
+
+def service_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicators that rise and fall together over the year."""
+    ranks = rp.stored_table(rd.yearly_ranks(repaired_monthly_facts(spark, folder)), new_output_dir(spark, "yearly-ranks"))
+    return rd.service_correlations(ranks)
+
+
+def staffing_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Consultants that each facility needs in the next six months, against those it has."""
+    return rd.staffing_forecast(repaired_monthly_facts(spark, folder))
+
+
 def monthly_fact_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every monthly figure as it was known over time."""
     return hs.monthly_fact_history(_matrix(spark, folder))
