@@ -3,9 +3,9 @@
 64 permutations of a document's shingles give 128 signature values, as both the smallest and the
 largest value of each count. They form 32 bands of 4; two documents of similarity 0.8
 share no band with a probability of 5e-8. Documents with equal sets are one class.
-In each band, every class is compared with the smallest id only. That comparison keeps in
+In each band, every class is compared with that of the smallest key only. That comparison keeps in
 which shingles the two sets differ, and these short differences then settle, exactly,
-every pair of classes of the same band that the smallest id has not linked yet.
+every pair of classes of the same band that this one has not linked yet.
 """
 
 from __future__ import annotations
@@ -52,13 +52,13 @@ def _shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.n
     return hashes, np.searchsorted(owners, np.arange(n + 1))
 
 
-SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+SIGNED = "doc_id long, row_key long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
 def _sign(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, bounds in slices(batch.column(1)):
+            for row, data, bounds in slices(batch.column(2)):
                 sets, at = _shingle_sets(data, bounds, size)
                 n = np.diff(at)
                 some = np.flatnonzero(n)
@@ -81,11 +81,12 @@ def _sign(size: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(row, len(n)),
+                        batch.column(1).slice(row, len(n)),
                         pa.array(n),
                         *(pa.array(t.view(np.int64)) for t in total),
                         pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), pa.array(bands.view(np.int64).ravel())),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                    ["doc_id", "row_key", "n_shingles", "set_a", "set_b", "bands"],
                 )
 
     return sign
@@ -179,17 +180,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text of fewer
     than `shingle_words` words is one shingle; a null text or one without words has none and is linked
     with nothing. Returns one row per row of `docs`: doc_id, n_shingles, component_id (the smallest
-    doc_id that links reach, its own included) and kept (whether that is its own). Rows that
-    share a doc_id are one document as far as links go; rows without a doc_id stay unlinked.
+    doc_id that links reach, its own included) and kept (whether that is its own). Rows are told apart by doc_id
+    and text, so texts that share a doc_id are compared each for itself. Rows without a doc_id join groups like any
+    other; a group in which no row has one gets no component_id, and all its rows are kept.
     """
     ship_package(docs.sparkSession)
     n = partitions(docs)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
     signed = stored(texts.mapInArrow(_sign(shingle_words), SIGNED), "near-signatures")
-    some = signed.filter("n_shingles > 0 and doc_id is not null")
-    classes = stored(
-        some.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "near-classes"
-    )
+    # A class is named after the smallest key of its rows, by which its text is found again.
+    first_of = [F.min("row_key").alias("id"), F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")]
+    classes = stored(signed.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(*first_of), "near-classes")
     bands = classes.select("id", F.explode("bands").alias("band"))
     roots = stored(
         bands.groupBy("band").agg(F.min("id").alias("root"), F.count("*").alias("n")).filter("n > 1").drop("n"), "near-roots"
@@ -199,7 +200,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     parts = pairs.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     member = pairs.join(parts, "root").select("root", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), "id")
     root = parts.select("root", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("root").alias("id"))
-    asked = member.union(root).join(texts.withColumnRenamed("doc_id", "id").dropDuplicates(["id"]), "id")
+    members = member.union(root)
+    wanted = texts.select(F.col("row_key").alias("id"), "text").join(members.select("id").distinct(), "id", "left_semi")
+    asked = members.join(wanted.dropDuplicates(["id"]), "id")
     compared = stored(
         asked.select("root", "part", "id", "text")
         .repartition(n, "root", "part")
@@ -231,10 +234,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     label = components(first.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
-    of_class = classes.select("set_a", "set_b", "id").join(label, "id", "left")
-    of_class = stored(of_class.select("set_a", "set_b", F.coalesce("component", "id").alias("component")), "near-labels")
+    linked = stored(classes.select("set_a", "set_b", "id", "doc_id").join(label, "id"), "near-linked")
+    least = linked.groupBy("component").agg(F.min("doc_id").alias("least"))
+    of_class = linked.join(least, "component").select("set_a", "set_b", "least")
+    alone = classes.join(linked.select("id"), "id", "left_anti").select("set_a", "set_b", F.col("doc_id").alias("least"))
+    of_class = stored(of_class.union(alone), "near-labels")
+    component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
     return (
         signed.join(of_class, ["set_a", "set_b"], "left")
-        .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")))
-        .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+        .withColumn("component_id", component)
+        .select("doc_id", "n_shingles", "component_id", (F.col("component_id").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept"))
     )

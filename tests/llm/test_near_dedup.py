@@ -53,3 +53,13 @@ def test_odd_tables(spark):
     rows = [(7, "a b c d e f", "x", "y")] * 2 + [(None, "a b c d e f", None, None)]
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(r.doc_id or 0 for r in got) == [0, 7, 7]
+
+
+def test_texts_that_share_an_id_are_each_compared(spark):
+    first, second = ([f"{w}{k}" for k in range(60)] for w in "ab")
+    changed = lambda words: " ".join([*words[:-1], "new"])
+    texts = [(7, " ".join(first)), (7, " ".join(second)), (8, changed(first)), (9, changed(second)), (None, changed(second)), (None, "alone")]
+    rows = [(i, t, "x", "y") for i, t in texts]
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "component_id", "kept").collect()
+    expected = [(7, 7, True), (7, 7, True), (8, 7, False), (9, 7, False), (None, 7, False), (None, None, True)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
