@@ -201,7 +201,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     member = pairs.join(parts, "root").select("root", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), "id")
     root = parts.select("root", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("root").alias("id"))
     members = member.union(root)
-    wanted = texts.select(F.col("row_key").alias("id"), "text").join(members.select("id").distinct(), "id", "left_semi")
+    # Stored, so that Spark knows the size of the list: while it is short, no other text is shuffled.
+    compared_ids = stored(members.select("id").distinct(), "near-compared-ids")
+    wanted = texts.select(F.col("row_key").alias("id"), "text").join(compared_ids, "id", "left_semi")
     asked = members.join(wanted.dropDuplicates(["id"]), "id")
     compared = stored(
         asked.select("root", "part", "id", "text")
