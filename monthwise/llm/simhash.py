@@ -2,9 +2,9 @@
 
 A fingerprint of 64 bits is mapped to 32 counts, one for each two bits. Two fingerprints differ in at least as many bits as
 their counts do in sum (Manhattan distance), so similar ones are near each other on the grid of counts. If they differ in at
-most four bits, then in the first or the second 16 counts by two at most: from both, one step along one
-count leads to a common cell. Fingerprints therefore enter their own cell of either half and all neighbouring ones; those that
-meet in a cell are compared bit by bit.
+most four bits, then without one third of the counts, that with most differences, by two at most: from both, one step along one
+count leads to a common cell. Fingerprints therefore enter three grids, each without another third, in their own cell and all
+neighbouring ones; those that meet in a cell are compared bit by bit.
 
 Not all pairs of a crowded cell are compared. Each member is compared with one of the cell first, and connected components
 are built from these links. Only members outside the component of that one are then compared with the rest of the cell.
@@ -26,7 +26,7 @@ from monthwise.llm.text_hash import LOWER, SPACE, slices, words
 from monthwise.session import ship_package
 
 SEED = 42
-MOST_BITS = 4  # the grid's two halves and single steps are made for this distance
+MOST_BITS = 4  # the grids' thirds and single steps are made for this distance
 BLOCK = (1 << 16) - 1  # shingles whose bits are counted at once, so that a count takes 16 bits
 
 
@@ -75,19 +75,28 @@ def _sign(size: int):
     return sign
 
 
+def _signed(bits: int) -> int:
+    """The long with these 64 bits."""
+    return bits - (bits >> 63 << 64)
+
+
 def _cells(frame: DataFrame) -> DataFrame:
-    """Add `cell`: every row once for its own cell and each neighbouring one, in either half of the counts."""
-    steps = F.lit([0] + [sign * 4**k for k in range(16) for sign in (1, -1)])
-    pair = 0x55555555  # the lower of each two bits
+    """Add `cell`: every row once for its own cell and each neighbouring one, in each of the three grids."""
+    low = 0x5555555555555555  # the lower of each two bits
+    a, b = F.col("print").bitwiseAND(low), F.shiftrightunsigned("print", 1).bitwiseAND(low)
+    counts = a.bitwiseXOR(b).bitwiseOR(F.shiftleft(a.bitwiseAND(b), 1))  # each two bits now hold how many of them were set
 
-    def around(shift: int) -> Column:
-        raw = F.expr(f"shiftrightunsigned(print, {shift})").bitwiseAND(0xFFFFFFFF)
-        half = raw.bitwiseAND(pair) + F.shiftright(raw, 1).bitwiseAND(pair)  # each two bits now hold how many of them were set
-        # A count of 2 with one more or of 0 with one less leaves both bits set, as no fingerprint has them.
-        valid = lambda c: c.bitwiseAND(F.shiftright(c, 1)).bitwiseAND(pair) == 0
-        return F.transform(F.filter(F.transform(steps, lambda s: half + s), valid), lambda c: c * 2 + shift // 32)
+    def around(left_out: range) -> Column:
+        # No count is 3, so counts of 3 tell which third a grid lacks.
+        third = sum(3 << 2 * k for k in left_out)
+        # A count changes by one if its lower bit or both bits flip, unless that makes it 3.
+        flips = [0] + [_signed(bits << 2 * k) for k in range(32) if k not in left_out for bits in (1, 3)]
+        own = counts.bitwiseOR(_signed(third))
+        kept = _signed(low & ~third)
+        valid = lambda c: c.bitwiseAND(F.shiftrightunsigned(c, 1)).bitwiseAND(kept) == 0
+        return F.filter(F.transform(F.lit(flips).cast("array<long>"), lambda f: own.bitwiseXOR(f)), valid)
 
-    return frame.select("*", F.explode(F.concat(around(0), around(32))).alias("cell"))
+    return frame.select("*", F.explode(F.concat(*map(around, (range(11), range(11, 22), range(22, 32))))).alias("cell"))
 
 
 def _near(a: str, b: str) -> Column:
@@ -97,7 +106,7 @@ def _near(a: str, b: str) -> Column:
 def link_fingerprints(prints: DataFrame) -> DataFrame:
     """Add `component` to different values of `print`: the smallest one that steps of up to four bits reach."""
     n = partitions(prints)
-    prints = prints.select("print").repartition(n, "print")  # a few bytes become fifty rows
+    prints = prints.select("print").repartition(n, "print")  # a few bytes become a hundred rows
     cells = _cells(prints).repartition(n, "cell")
     # Any member can stand for a cell. By a hash, they differ from cell to cell, so that a crowd soon hangs together.
     one = F.min_by("print", F.xxhash64("print", "cell")).alias("one")

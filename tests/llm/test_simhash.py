@@ -65,6 +65,18 @@ def test_crowded_cells(spark):
         assert {got[p] for p in group} == {min(group)}
 
 
+def test_bits_anywhere(spark):
+    """Four bits are found wherever they differ, and five are not."""
+    rng = random.Random(5)
+    pairs = []
+    for k in range(600):
+        one = rng.getrandbits(64)
+        pairs.append([p - (p >> 63 << 64) for p in (one, one ^ sum(1 << b for b in rng.sample(range(64), 4 + k % 2)))])
+    rows = [(p,) for pair in pairs for p in pair]
+    got = {r.print: r.component for r in link_fingerprints(spark.createDataFrame(rows, "print long")).collect()}
+    assert [got[a] == got[b] for a, b in pairs] == [k % 2 == 0 for k in range(600)]
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert near_fingerprints(spark.createDataFrame([], schema)).collect() == []
