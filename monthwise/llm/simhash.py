@@ -111,20 +111,24 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     # Any member can stand for a cell. By a hash, they differ from cell to cell, so that a crowd soon hangs together.
     one = F.min_by("print", F.xxhash64("print", "cell")).alias("one")
     met = Stored(cells.groupBy("cell").agg(one, F.count("*").alias("n")).filter("n > 1"), "simhash-cells")
-    first = cells.join(met.frame, "cell").filter(_near("print", "one") & (F.col("print") != F.col("one")))
+    # Most cells have one member and end here; who is in the others is stored, so that no cell is built again.
+    members = Stored(cells.join(met.frame, "cell"), "simhash-members")
+    met.drop()
+    first = members.frame.filter(_near("print", "one") & (F.col("print") != F.col("one")))
     links = Stored(first.select(F.col("print").alias("a"), F.col("one").alias("b")).distinct(), "simhash-links")
     placed = Stored(components(links.frame), "simhash-components")
     links.drop()
 
     # A cell of two is settled. In larger ones, members of another component than that of `one` are open.
+    of = lambda name: placed.frame.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
+    crowded = members.frame.filter("n > 2").join(of("print"), "print", "left").join(of("one"), "one", "left")
+    crowded = crowded.select("cell", "print", F.coalesce("of_print", "print").alias("b"), F.coalesce("of_one", "one").alias("main"))
+    others = crowded.filter("b != main").select("cell", F.col("print").alias("other"), F.col("b").alias("a"))
+    pairs = others.join(crowded, "cell").filter((F.col("a") != F.col("b")) & _near("print", "other"))
+    pairs = Stored(pairs.select("a", "b").distinct(), "simhash-open")
+    members.drop()
     named = prints.join(placed.frame.withColumnRenamed("id", "print"), "print", "left")
     named = named.withColumn("component", F.coalesce("component", "print"))
-    crowded = met.frame.filter("n > 2").select("cell", F.col("one").alias("print"))
-    crowded = crowded.join(named, "print").select("cell", F.col("component").alias("main"))
-    members = _cells(named).join(crowded, "cell").repartition(n, "cell")
-    others = members.filter("component != main").select("cell", F.col("print").alias("other"), F.col("component").alias("a"))
-    pairs = others.join(members.withColumnRenamed("component", "b"), "cell").filter((F.col("a") != F.col("b")) & _near("print", "other"))
-    pairs = Stored(pairs.select("a", "b").distinct(), "simhash-open")
     if pairs.frame.head(1):
         merged = components(pairs.frame).select(F.col("id").alias("component"), F.col("component").alias("whole"))
         named = named.join(merged, "component", "left").select("print", F.coalesce("whole", "component").alias("component"))
