@@ -5,15 +5,17 @@ delivery's rows may span batches. Which delivery of a file is current is
 decided by `(received_at, delivery_id)`, never by arrival order, so every
 micro-batch:
 
-1. lands its rows in `landing/batch=<id>` (overwritten if the batch is
-   replayed after a failure, so a replay never double counts), by report year
-   and one of 64 buckets of facilities;
-2. notes which of these partitions it touches;
-3. recomputes exactly those from their landed rows, which resolves the
-   current delivery of each file again;
-4. overwrites only those partitions of the output table (dynamic partition
-   overwrite). Each has a marker row besides its results, so that
-   one that has become empty is overwritten too.
+1. finds the partitions that its rows touch: a report year and one of 64 buckets of facilities;
+2. merges its rows into those that are current there, and stores the result as `current/batch=<id>`, one
+   set of rows for each partition, without replaced deliveries and repeated rows;
+3. recomputes the results of exactly these partitions, and overwrites only them in the output table (dynamic
+   partition overwrite). Each has a marker row besides its results, so that one that has become empty is
+   overwritten too;
+4. notes in `heads/batch=<id>` which batch holds the current rows of every partition.
+
+A micro-batch therefore reads each touched partition once, however many batches came before. It starts from the heads of
+the batch before it, so one that is replayed after a failure never double counts. Rows that a later batch has replaced are
+removed once no replay can ask for them; those from before a restart stay, and may be deleted while the stream is stopped.
 
 Progress is kept in the stream's checkpoint, so the job can be stopped at
 any batch boundary and restarted without loss or double counting.
@@ -23,14 +25,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from monthwise.functions.expressions import year_from_source
+from monthwise.operators.deliveries import current_rows
 from monthwise.operators.efficiency import monthly_efficiency
 from monthwise.operators.facts import build_monthly_facts, read_monthly_facts
 from monthwise.operators.regional import regional_monthly_indicators
+from monthwise.sources.tables import remove_own
 
 BUCKETS = 64
+HEADS_SCHEMA = "year int, bucket int, head long"
 REGIONAL_SCHEMA = (
     "region string, date date, sites bigint, consultants double, consultations double, pooled_efficiency double"
 )
@@ -43,54 +47,77 @@ class ReportStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.landing = f"{self.root}/landing"
+        self.current = f"{self.root}/current"
+        self.heads = f"{self.root}/heads"
         self.checkpoint = f"{self.root}/checkpoint"
         self.facts_path = f"{self.root}/monthly_facts"
         self.regional_path = f"{self.root}/regional_totals"
-
-    def _land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows; return the (year, bucket) partitions they touch, at most 64 for each report year."""
+        self._written: set[int] = set()  # batches whose rows this object has stored
+
+    def _heads_before(self, batch_id: int) -> dict[tuple[int, int], int]:
+        """Which batch holds the current rows of each (year, bucket) when `batch_id` starts; at most 64 for each report year."""
+        for k in range(batch_id - 1, -1, -1):  # the batch before, unless its number was left out
+            if _exists(self.spark, f"{self.heads}/batch={k}"):
+                rows = self.spark.read.schema(HEADS_SCHEMA).parquet(f"{self.heads}/batch={k}").collect()
+                return {(r.year, r.bucket): r.head for r in rows}
+        return {}
+
+    def _rows(self, schema, heads: dict[tuple[int, int], int]) -> DataFrame:
+        """The stored rows of the given partitions, each read from the one folder that holds it."""
+        folders = [f"{self.current}/batch={k}/year={year}/bucket={bucket}" for (year, bucket), k in sorted(heads.items())]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def _upsert(self, batch: DataFrame, batch_id: int, results) -> None:
+        """Merge the rows, let `results(heads, touched)` write what follows from them, then note the new heads."""
         bucket = F.pmod(F.xxhash64("site_code"), F.lit(BUCKETS)).cast("int")
-        path = f"{self.landing}/batch={batch_id}"
-        placed = batch.withColumns({"year": year_from_source("source"), "bucket": bucket}).where("year is not null")
-        placed.write.mode("overwrite").partitionBy("year", "bucket").parquet(path)
-        return self.spark.read.schema(placed.schema).parquet(path).select("year", "bucket").distinct()
-
-    def _landed(self, schema, touched: list, columns: list[str]) -> DataFrame:
-        """All landed rows of the touched partitions; the condition on partition columns prunes the rest."""
-        keys = sorted({tuple(t[c] for c in columns) for t in touched})
-        wanted = F.lit(False)
-        for year in sorted({k[0] for k in keys}):
-            here = F.col("year") == year
-            if len(columns) > 1:
-                here = here & F.col("bucket").isin([k[1] for k in keys if k[0] == year])
-            wanted = wanted | here
-        full = StructType([*schema.fields, StructField("year", IntegerType()), StructField("bucket", IntegerType())])
-        return self.spark.read.schema(full).parquet(self.landing).where(wanted).drop("batch", "year", "bucket")
+        place = {"year": year_from_source("source"), "bucket": bucket}
+        found = batch.select(place["year"].alias("year"), bucket.alias("bucket")).where("year is not null").distinct()
+        touched = sorted((r.year, r.bucket) for r in found.collect())
+        before = self._heads_before(batch_id)
+        if touched:
+            earlier = self._rows(batch.schema, {key: before[key] for key in touched if key in before})
+            merged = current_rows(earlier.unionByName(batch), ["row_idx"]).select(*batch.columns)
+            placed = merged.withColumns(place).where("year is not null").hint("rebalance", "year", "bucket")
+            placed.write.mode("overwrite").partitionBy("year", "bucket").parquet(f"{self.current}/batch={batch_id}")
+            self._written.add(batch_id)
+        heads = before | dict.fromkeys(touched, batch_id)
+        if touched:
+            results(heads, touched)
+        rows = [(year, bucket, k) for (year, bucket), k in heads.items()]
+        self.spark.createDataFrame(rows, HEADS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.heads}/batch={batch_id}")
+        self._remove_replaced(batch_id, before)
+
+    def _remove_replaced(self, batch_id: int, before: dict[tuple[int, int], int]) -> None:
+        """Remove what this object stored and the batch before had replaced: that one is complete, and is not replayed."""
+        for (year, bucket), k in self._heads_before(batch_id - 1).items():
+            if k in self._written and before[year, bucket] != k:
+                remove_own(self.spark, f"{self.current}/batch={k}/year={year}/bucket={bucket}")
 
     def upsert_facts(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch body: land the rows, recompute the touched partitions, overwrite them."""
-        touched = self._land(batch, batch_id).collect()
-        if not touched:
-            return
-        facts = build_monthly_facts(self._landed(batch.schema, touched, ["year", "bucket"]))
-        bucket = F.pmod(F.xxhash64("site_code"), F.lit(BUCKETS)).cast("int")
-        markers = self.spark.createDataFrame([(t["year"], t["bucket"]) for t in touched], "year int, bucket int")
-        (facts.withColumn("bucket", bucket).unionByName(markers, allowMissingColumns=True)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "bucket").parquet(self.facts_path))
+        """foreachBatch body: merge the rows, recompute the facts of the touched partitions, overwrite them."""
+        def results(heads, touched) -> None:
+            facts = build_monthly_facts(self._rows(batch.schema, {key: heads[key] for key in touched}))
+            bucket = F.pmod(F.xxhash64("site_code"), F.lit(BUCKETS)).cast("int")
+            markers = self.spark.createDataFrame(touched, "year int, bucket int")
+            (facts.withColumn("bucket", bucket).unionByName(markers, allowMissingColumns=True)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("year", "bucket").parquet(self.facts_path))
+
+        self._upsert(batch, batch_id, results)
 
     def upsert_regional(self, facilities: DataFrame):
+        """The foreachBatch body that recomputes the regional totals of every touched year."""
         def body(batch: DataFrame, batch_id: int) -> None:
-            touched = self._land(batch, batch_id).collect()
-            if not touched:
-                return
-            eff = monthly_efficiency(build_monthly_facts(self._landed(batch.schema, touched, ["year"])))
-            reg = regional_monthly_indicators(eff, facilities).withColumn("year", F.year("date"))
-            markers = self.spark.createDataFrame(sorted({(t["year"],) for t in touched}), "year int")
-            (reg.unionByName(markers, allowMissingColumns=True)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("year").parquet(self.regional_path))
+            def results(heads, touched) -> None:
+                years = {year for year, _ in touched}
+                rows = self._rows(batch.schema, {key: k for key, k in heads.items() if key[0] in years})
+                reg = regional_monthly_indicators(monthly_efficiency(build_monthly_facts(rows)), facilities)
+                markers = self.spark.createDataFrame([(year,) for year in sorted(years)], "year int")
+                (reg.withColumn("year", F.year("date")).unionByName(markers, allowMissingColumns=True)
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("year").parquet(self.regional_path))
+
+            self._upsert(batch, batch_id, results)
         return body
 
     def run(self, stream: DataFrame, body, available_now: bool = True):
@@ -109,6 +136,12 @@ class ReportStream:
         return df.where("date is not null").select(*REGIONAL_COLUMNS)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written there to its end."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())

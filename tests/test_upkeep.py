@@ -7,6 +7,8 @@ import pytest
 
 from compare import assert_same_rows
 
+from monthwise.functions.expressions import year_from_source
+from monthwise.operators.deliveries import current_rows
 from monthwise.operators.facts import build_monthly_facts
 from monthwise.operators.efficiency import monthly_efficiency
 from monthwise.operators.regional import regional_monthly_indicators
@@ -99,6 +101,26 @@ def test_stream_with_restart_equals_rebuild(spark, matrix):
     _same(rs.facts(), build_monthly_facts(matrix))
 
 
+def test_stream_reads_each_partition_once(spark, matrix):
+    """Whatever came before, a batch finds one set of current rows; a replayed batch changes nothing."""
+    rs = ReportStream(spark, new_output_dir(spark, "test-stream-heads"))
+    rows = matrix.where(F.col("site_code") == matrix.agg(F.min("site_code")).first()[0])
+    times = [r[0] for r in rows.select("received_at").distinct().orderBy(F.desc("received_at")).limit(3).collect()]
+    assert len(times) == 3
+    batches = [rows.where(F.col("received_at") == t) for t in times] + [rows, rows]
+    for k, batch in enumerate(batches):
+        rs.upsert_facts(batch, k)
+    again = ReportStream(spark, rs.root)  # as after a restart, with the last batch given once more
+    again.upsert_facts(rows, len(batches) - 1)
+    heads = again._heads_before(len(batches))
+    assert set(heads.values()) == {len(batches) - 1}
+    stored = again._rows(matrix.schema, heads)
+    assert stored.count() == current_rows(rows, ["row_idx"]).where(year_from_source("source").isNotNull()).count()
+    _same(again.facts(), build_monthly_facts(rows))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        spark.read.parquet(f"{rs.current}/batch=0/year=*/bucket=*")
+
+
 def test_regional_stream_equals_rebuild(spark, matrix, sf_dir):
     folder, parts, order = _chunks(spark, matrix, 4, seed=11)
     for i in order:
