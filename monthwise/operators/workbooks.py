@@ -37,6 +37,8 @@ WORKBOOK_MONTHS = [
     "JUILLET", "AOÛT", "SEPTEMBRE", "OCTOBRE", "NOVEMBRE", "DÉCEMBRE",
 ]
 
+SCAN_ROWS = 10  # rows in which the header row is looked for
+
 
 def current_delivery_cells(cells: DataFrame, uploads: DataFrame) -> DataFrame:
     """Cells of each workbook file's current delivery (latest notice in the upload log), as loaded."""
@@ -64,7 +66,7 @@ def _token(c: str = "text"):
 
 
 def detect_header_row(
-    cells: DataFrame, keywords=HEADER_KEYWORDS, scan_rows: int = 10, sources: DataFrame | None = None
+    cells: DataFrame, keywords=HEADER_KEYWORDS, scan_rows: int = SCAN_ROWS, sources: DataFrame | None = None
 ) -> DataFrame:
     """(source, header_idx, score): the earliest best-scoring row among the first ten, else row 1.
 
@@ -96,10 +98,18 @@ def detect_header_row(
     return out
 
 
-def promote_header(cells: DataFrame, headers: DataFrame) -> DataFrame:
-    """(source, col_idx, column_name): header text, 'Unnamed: <i>' when blank, '.1', '.2' on repeats."""
-    width = cells.groupBy("source").agg(F.max("col_idx").alias("_w"))
-    cols = width.select("source", F.explode(F.sequence(F.lit(0), F.col("_w"))).alias("col_idx"))
+def last_columns(cells: DataFrame) -> DataFrame:
+    """(source, last_col): the last column of each sheet that has a cell."""
+    return cells.groupBy("source").agg(F.max("col_idx").alias("last_col"))
+
+
+def promote_header(cells: DataFrame, headers: DataFrame, widths: DataFrame | None = None) -> DataFrame:
+    """(source, col_idx, column_name): header text, 'Unnamed: <i>' when blank, '.1', '.2' on repeats.
+
+    With `widths`, as `last_columns` returns them, `cells` need only hold the header rows.
+    """
+    widths = last_columns(cells) if widths is None else widths
+    cols = widths.select("source", F.explode(F.sequence(F.lit(0), F.col("last_col"))).alias("col_idx"))
     hdr = cells.join(headers.select("source", F.col("header_idx").alias("row_idx")), ["source", "row_idx"]).select(
         "source", "col_idx", F.col("text").alias("_h")
     )
@@ -187,7 +197,8 @@ class WorkbookLayout:
     several times, so when `work_dir` is given each is written once as
     parquet below it (a shared folder) and read back: this cuts the lineage,
     so a lost executor does not replay the de-duplication, and stops every
-    branch of a plan from recomputing it. Parts are built on first use.
+    branch of a plan from recomputing it. Parts are built on first use: header rows and column names
+    take only the top rows of the sheets, and the label column reads the cells once, stored or not.
     """
 
     def __init__(self, cells: DataFrame, uploads: DataFrame, work_dir: str | None = None):
@@ -208,17 +219,29 @@ class WorkbookLayout:
     def cells(self) -> DataFrame:
         return self._keep("cells", lambda: current_workbook_cells(self._raw_cells, self._uploads))
 
+    @property
+    def top(self) -> DataFrame:
+        """Cells of the rows that can be header rows."""
+        rows = self._raw_cells.where(F.col("row_idx") < SCAN_ROWS)
+        return self._keep("top", lambda: current_workbook_cells(rows, self._uploads))
+
+    @property
+    def widths(self) -> DataFrame:
+        return self._keep("widths", lambda: last_columns(current_delivery_cells(self._raw_cells, self._uploads)))
+
     @property
     def headers(self) -> DataFrame:
-        return self._keep("headers", lambda: detect_header_row(self.cells))
+        return self._keep("headers", lambda: detect_header_row(self.top, sources=self.widths.select("source")))
 
     @property
     def names(self) -> DataFrame:
-        return self._keep("names", lambda: promote_header(self.cells, self.headers))
+        return self._keep("names", lambda: promote_header(self.top, self.headers, self.widths))
 
     @property
     def labels(self) -> DataFrame:
-        return self._keep("labels", lambda: detect_label_column(self.cells, self.headers, self.names))
+        stored = self._parts.get("cells")
+        cells = current_workbook_cells(self._raw_cells, self._uploads) if stored is None else stored
+        return self._keep("labels", lambda: detect_label_column(cells, self.headers, self.names))
 
     @property
     def targets(self) -> DataFrame:
