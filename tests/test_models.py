@@ -7,6 +7,7 @@ import pytest
 from monthwise.models.arima import Arima111Fit
 from monthwise.models.forest import Forest, recursive_forecast, training_rows
 from monthwise.models.trend_seasonal import TrendSeasonalFit
+from monthwise.operators.forecast import MODELS, fit_batch
 
 
 def _month_days(n, start="2018-01-01"):
@@ -118,3 +119,28 @@ def test_forest_importances_and_range():
     assert np.all(pred >= max(0.0, t.min()) - 1e-9) and np.all(pred <= t.max() + 1e-9)
     const = Forest(X, np.full(len(t), 3.0))
     assert np.all(const.importances == 0)
+
+
+def test_forest_counts_repeated_samples_by_weight():
+    rng = np.random.default_rng(4)
+    y = rng.poisson(20, size=80).astype(float)
+    X, t = training_rows((np.arange(80) % 12) + 1, y)
+    forest = Forest(X, t)
+    # A tree has at most one leaf for each different sample, not for each draw.
+    assert len(forest.value) == 2 * sum(len(set(b)) for b in np.random.default_rng(42).integers(0, len(t), size=(100, len(t))))
+
+
+def test_series_fitted_together_equal_series_fitted_alone():
+    rng = np.random.default_rng(6)
+    months = [np.arange(s, s + n) for s, n in ((500, 14), (480, 60), (490, 57), (400, 31))]
+    values = [rng.poisson(50, size=len(m)).astype(float) for m in months]
+    values[2][5] = np.inf  # cannot be fitted
+    weights = {"trend_seasonal": 0.4, "arima": 0.3, "forest": 0.3}
+    together = fit_batch(months, values, MODELS, 6, weights)
+    assert set(together[together["at"] == 2]["status"]) == {"failed"}
+    assert set(together[together["at"] != 2]["status"]) == {"ok"}
+    for i, (m, y) in enumerate(zip(months, values)):
+        alone = fit_batch([m], [y], MODELS, 6, weights)
+        both = together[together["at"] == i].reset_index(drop=True)
+        assert list(both["model"]) == list(alone["model"])
+        assert np.allclose(both["yhat"], alone["yhat"], equal_nan=True)
