@@ -5,8 +5,8 @@ import pandas as pd
 import pytest
 
 from monthwise.models.arima import Arima111Fit
-from monthwise.models.forest import Forest, recursive_forecast, training_rows
-from monthwise.models.trend_seasonal import TrendSeasonalFit
+from monthwise.models.forest import Forest, Forests, recursive_forecast, training_rows
+from monthwise.models.trend_seasonal import TrendSeasonalFit, TrendSeasonalFits
 from monthwise.operators.forecast import MODELS, fit_batch
 
 
@@ -130,6 +130,28 @@ def test_forest_counts_repeated_samples_by_weight():
     assert len(forest.value) == 2 * sum(len(set(b)) for b in np.random.default_rng(42).integers(0, len(t), size=(100, len(t))))
 
 
+def test_forecasts_grow_only_the_paths_that_they_follow():
+    rng = np.random.default_rng(7)
+    series = [rng.poisson(20, size=n).astype(float) for n in (90, 14, 75)]
+    rows = [training_rows(np.arange(len(y)) % 12 + 1, y) for y in series]
+    forests, whole = Forests(rows), [Forest(*r) for r in rows]
+    for at in (3, -1):
+        x = np.stack([X[at] for X, _ in rows])
+        assert forests.predict(x).tolist() == [f.predict_one(v) for f, v in zip(whole, x)]
+    assert forests.n_nodes < sum(f.n_nodes for f in whole) / 2
+
+
+def test_trends_fitted_together_equal_trends_fitted_alone():
+    rng = np.random.default_rng(8)
+    days = [_month_days(n)[0] for n in (25, 36, 13, 31)]
+    values = [rng.poisson(50, size=len(d)).astype(float) for d in days]
+    ahead = np.stack([d[-1] + 30.0 * np.arange(1, 7) for d in days])
+    together = TrendSeasonalFits(days, values).predict(ahead)
+    for i, (d, y) in enumerate(zip(days, values)):
+        for one, all_of in zip(TrendSeasonalFit(d, y).predict(ahead[i]), together):
+            assert np.allclose(one, all_of[i], rtol=1e-5)
+
+
 def test_series_fitted_together_equal_series_fitted_alone():
     rng = np.random.default_rng(6)
     months = [np.arange(s, s + n) for s, n in ((500, 14), (480, 60), (490, 57), (400, 31))]
