@@ -26,6 +26,7 @@ PERMUTATIONS, ROWS = 64, 4
 WORD = Lane(21)
 FACTORS = np.random.default_rng(22).integers(0, 2**63, PERMUTATIONS, dtype=U) * U(2) + U(1)
 BLOCK = 2000  # members of a group that one comparison block holds
+SENT_KEYS = 4_000_000  # keys that are sent to every executor, about 32 MB; a longer list is joined by a shuffle
 
 
 def _shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -174,6 +175,12 @@ def _settle(percent: int):
     return settle
 
 
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `texts` whose id is listed in `ids`. Unless the list is very long, it travels to the texts, and no other text is shuffled."""
+    few = ids.count() <= SENT_KEYS
+    return texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose sets of word shingles overlap by `percent` of their union or more.
 
@@ -201,9 +208,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     member = pairs.join(parts, "root").select("root", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), "id")
     root = parts.select("root", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("root").alias("id"))
     members = member.union(root)
-    # Stored, so that Spark knows the size of the list: while it is short, no other text is shuffled.
     compared_ids = stored(members.select("id").distinct(), "near-compared-ids")
-    wanted = texts.select(F.col("row_key").alias("id"), "text").join(compared_ids, "id", "left_semi")
+    wanted = texts_of(texts.select(F.col("row_key").alias("id"), "text"), compared_ids)
     asked = members.join(wanted.dropDuplicates(["id"]), "id")
     compared = stored(
         asked.select("root", "part", "id", "text")

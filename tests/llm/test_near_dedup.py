@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from monthwise.llm import near_dedup
 from monthwise.llm.near_dedup import near_duplicates
 
 SCHEMA = "doc_id long, text string, component string, bands string"
@@ -63,3 +64,19 @@ def test_texts_that_share_an_id_are_each_compared(spark):
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "component_id", "kept").collect()
     expected = [(7, 7, True), (7, 7, True), (8, 7, False), (9, 7, False), (None, 7, False), (None, None, True)]
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+
+
+def test_only_compared_texts_are_shuffled(spark, monkeypatch, capsys):
+    texts = spark.createDataFrame([(k, f"text {k % 7}") for k in range(50)], "id long, text string")
+    ids = spark.createDataFrame([(3,), (17,), (99,)], "id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for limit, join in ((near_dedup.SENT_KEYS, "BroadcastHashJoin"), (2, "SortMergeJoin")):
+            monkeypatch.setattr(near_dedup, "SENT_KEYS", limit)
+            found = near_dedup.texts_of(texts, ids)
+            found.explain()
+            assert join in capsys.readouterr().out
+            assert sorted(map(tuple, found.collect())) == [(3, "text 3"), (17, "text 3")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
