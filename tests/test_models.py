@@ -143,13 +143,14 @@ def test_forecasts_grow_only_the_paths_that_they_follow():
 
 def test_trends_fitted_together_equal_trends_fitted_alone():
     rng = np.random.default_rng(8)
-    days = [_month_days(n)[0] for n in (25, 36, 13, 31)]
-    values = [rng.poisson(50, size=len(d)).astype(float) for d in days]
-    ahead = np.stack([d[-1] + 30.0 * np.arange(1, 7) for d in days])
-    together = TrendSeasonalFits(days, values).predict(ahead)
-    for i, (d, y) in enumerate(zip(days, values)):
-        for one, all_of in zip(TrendSeasonalFit(d, y).predict(ahead[i]), together):
-            assert np.allclose(one, all_of[i], rtol=1e-5)
+    for n in (13, 36):
+        days = np.stack([_month_days(n, start)[0] for start in ("2016-03-01", "2018-01-01", "2018-07-01")])
+        values = rng.poisson(50, size=days.shape).astype(float)
+        ahead = days[:, -1:] + 30.0 * np.arange(1, 7)
+        together = TrendSeasonalFits(days, values).predict(ahead)
+        for i in range(len(days)):
+            for one, all_of in zip(TrendSeasonalFit(days[i], values[i]).predict(ahead[i]), together):
+                assert np.allclose(one, all_of[i], rtol=1e-9)
 
 
 def test_series_fitted_together_equal_series_fitted_alone():
