@@ -141,6 +141,14 @@ def test_forecasts_grow_only_the_paths_that_they_follow():
     assert forests.n_nodes < sum(f.n_nodes for f in whole) / 2
 
 
+def test_forests_of_fractions_do_not_depend_on_their_neighbours():
+    rng = np.random.default_rng(9)
+    rows = [training_rows(np.arange(60) % 12 + 1, rng.integers(1, 9, size=60) * scale) for scale in (0.1, 1e9 / 3, 1e-7, 0.3, 7e5 / 9) * 8]
+    x = np.stack([X[-1] for X, _ in rows])
+    alone = [Forests([r]).predict(v[None])[0] for r, v in zip(rows, x)]
+    assert Forests(rows).predict(x).tolist() == alone
+
+
 def test_trends_fitted_together_equal_trends_fitted_alone():
     rng = np.random.default_rng(8)
     for n in (13, 36):
