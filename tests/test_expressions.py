@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from monthwise.functions.expressions import lenient_number, strip_ws
+from monthwise.functions.expressions import lenient_number, plain_number, strip_ws
 
 
 def test_every_unicode_white_space_is_trimmed_without_a_regular_expression(spark):
@@ -18,3 +18,13 @@ def test_lenient_numbers_lose_commas_and_spaces(spark):
     texts = {"1 234": 1234.0, "1,234": 1234.0, " 12,5\t": 125.0, "1 2": None, " , ": None, "45d": None, ".5e1": 5.0}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", lenient_number("t", fill=None).alias("v"))
     assert {r.t: r.v for r in rows.collect()} == texts
+
+
+def test_numbers_of_digits_are_read_without_trimming_and_others_as_before(spark):
+    texts = ["12", "007", "12\n", "12\u2028", "\u00a012", " 12 ", "+12", "1.5", "12d", "\u0661", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    plain, lenient = plain_number("t"), lenient_number("t", fill=None)
+    want = [12.0, 7.0, 12.0, 12.0, 12.0, 12.0, 12.0, 1.5, None, None, None, None]
+    assert [tuple(r) for r in rows.select(plain, lenient).collect()] == [(v, v) for v in want]
+    for number in (plain, lenient):
+        assert "CASE WHEN RLIKE(t" in rows.select(number)._jdf.queryExecution().optimizedPlan().toString()

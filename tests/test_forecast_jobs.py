@@ -77,6 +77,19 @@ def test_partitioning_does_not_change_fits(spark, facts):
     assert_same_rows(a, b)
 
 
+def test_facilities_with_one_series_each_share_their_fits(spark):
+    month = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("m")
+    rows = spark.range(12).select(F.concat(F.lit("s"), "id").alias("site_code"), F.lit("visits").alias("service"), "id", month)
+    values = rows.select("site_code", "service", F.add_months(F.lit("2020-01-01").cast("date"), F.col("m")).alias("date"),
+                         (F.col("m") % 5 + F.col("id") / 3).alias("value"))
+    fitted = fc.fit_all_series(values, partitions=2)
+    assert "FlatMapGroupsInPandas" not in fitted._jdf.queryExecution().toString()
+    alone = fc.fit_all_series(values.where("site_code = 's7'"), partitions=2).toPandas()
+    both = fitted.where("site_code = 's7'").toPandas()
+    order = ["model", "step"]
+    assert both.sort_values(order).yhat.tolist() == alone.sort_values(order).yhat.tolist()
+
+
 def test_holdout_accuracy_laws(spark, sf_dir):
     acc = jobs.forecast_accuracy_holdout(spark, sf_dir).toPandas()
     assert len(acc) > 0
