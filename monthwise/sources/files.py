@@ -27,7 +27,7 @@ import posixpath
 import re
 import zipfile
 import xml.etree.ElementTree as ET
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -176,8 +176,11 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+# Whole names find a child several times faster than a prefix with a table of namespaces.
+_C, _V, _IS, _T = (f"{{{_NS['m']}}}{tag}" for tag in ("c", "v", "is", "t"))
 
 
+@lru_cache(maxsize=1 << 15)
 def _col_index(letters: str) -> int:
     n = 0
     for ch in letters:
@@ -186,11 +189,12 @@ def _col_index(letters: str) -> int:
 
 
 def _text_of(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    return "".join(t.text or "" for t in el.iter(_T))
 
 
 def _elements(z: zipfile.ZipFile, name: str, tag: str):
     """Each `tag` element of an XML file, one at a time; what has been read is dropped."""
+    whole = f"{{{_NS['m']}}}{tag}"
     with z.open(name) as f:
         events = ET.iterparse(f, events=("start", "end"))
         _, root = next(events)
@@ -201,7 +205,7 @@ def _elements(z: zipfile.ZipFile, name: str, tag: str):
                 continue
             if stack[-1] is el:
                 stack.pop()
-            if el.tag == f"{{{_NS['m']}}}{tag}":
+            if el.tag == whole:
                 yield el
                 stack[-1].remove(el)
 
@@ -219,7 +223,7 @@ def decode_workbook(content: bytes):
         if "xl/sharedStrings.xml" in z.namelist():
             shared = [_text_of(si) for si in _elements(z, "xl/sharedStrings.xml", "si")]
         for row in _elements(z, sheet_path, "row"):
-            for c in row.findall("m:c", _NS):
+            for c in row.findall(_C):
                 cell = _cell(c, shared)
                 if cell:
                     yield cell
@@ -229,9 +233,9 @@ def _cell(c, shared: list[str]) -> tuple[int, int, str, str] | None:
     m = _REF.match(c.get("r", ""))
     if not m:
         return None
-    t, v = c.get("t", "n"), c.find("m:v", _NS)
+    t, v = c.get("t", "n"), c.find(_V)
     if t == "inlineStr":
-        is_el = c.find("m:is", _NS)
+        is_el = c.find(_IS)
         text, kind = (_text_of(is_el) if is_el is not None else None), "text"
     elif v is None or v.text is None:
         return None

@@ -27,4 +27,4 @@ def test_numbers_of_digits_are_read_without_trimming_and_others_as_before(spark)
     want = [12.0, 7.0, 12.0, 12.0, 12.0, 12.0, 12.0, 1.5, None, None, None, None]
     assert [tuple(r) for r in rows.select(plain, lenient).collect()] == [(v, v) for v in want]
     for number in (plain, lenient):
-        assert "CASE WHEN RLIKE(t" in rows.select(number)._jdf.queryExecution().optimizedPlan().toString()
+        assert "CASE WHEN RLIKE(t#" in rows.select(number)._jdf.queryExecution().optimizedPlan().toString()
